@@ -68,7 +68,27 @@ def parse_record(line: Column | str) -> Column:
     )
 
 
-def record_fields(df, line_col: str = "line", keep: tuple[str, ...] = ()):
-    """Add ``id``, ``amount`` and ``error`` columns parsed from ``line_col``."""
-    parsed = df.select(*keep, parse_record(line_col).alias("_rec"))
-    return parsed.select(*keep, "_rec.id", "_rec.amount", "_rec.error")
+def parse_lines(df, line_col: str = "line", keep=()):
+    """Add ``id``, ``amount`` and ``error`` parsed from ``line_col``, keeping ``keep`` columns.
+
+    The same rules as ``parse_record``, staged in successive projections so
+    the split, the trims, the pattern match and the cast each run once per
+    line (Catalyst keeps a projection apart when merging it would repeat an
+    expensive expression).
+    """
+    keep = list(keep)
+    line = F.col(line_col)
+    stage = df.select(*keep, line.isNotNull().alias("_has"), F.split(line, ",", 2).alias("_parts"))
+    stage = stage.select(*keep, (F.col("_has") & (F.size("_parts") == F.lit(2))).alias("_comma"),
+                         jvm_trim(F.get("_parts", 0)).alias("_id"), jvm_trim(F.get("_parts", 1)).alias("_lit"))
+    stage = stage.select(*keep, "_comma", "_id", "_lit", F.col("_lit").rlike(JAVA_DOUBLE_PATTERN).alias("_ok"))
+    stage = stage.select(*keep, "_comma", "_id", "_ok",
+                         F.when(F.col("_ok"), F.col("_lit").try_cast("double")).alias("_v"))
+    value = F.col("_v")
+    error = (F.when(~F.col("_comma"), F.lit("no_comma"))
+             .when(~F.col("_ok") | value.isNull(), F.lit("bad_amount"))
+             .when(F.isnan(value) | (F.abs(value) == F.lit(float("inf"))), F.lit("non_finite")))
+    stage = stage.select(*keep, "_id", "_v", error.alias("error"))
+    ok = F.col("error").isNull()
+    return stage.select(*keep, F.when(ok, F.col("_id")).alias("id"), F.when(ok, F.col("_v")).alias("amount"),
+                        "error")

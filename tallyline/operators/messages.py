@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.functions.decode import decode_utf8
-from tallyline.functions.records import parse_record
+from tallyline.functions.records import parse_lines
 
 MESSAGE_KEY = ["topic", "partition", "offset"]
 
@@ -26,42 +26,37 @@ def decode_messages(messages: DataFrame, topic: str = "test") -> DataFrame:
     """One line per distinct message of ``topic`` with a non-null value.
 
     Columns ``topic, partition, offset, line``.  The key, timestamp and
-    timestamp type do not matter.  Copies are removed with a hash aggregate on
-    ``(partition, offset)`` (the topic is fixed by the filter), so the shuffle
-    carries the decoded line and two numbers only, spread evenly however hot a
-    partition or a record id is.
+    timestamp type do not matter.  Redelivered copies are identical rows, so
+    they are removed by a key-only hash aggregate over the decoded rows; the
+    shuffle is keyed by ``(partition, offset)`` among others and so spreads
+    evenly however hot a Kafka partition or a record id is.
     """
     lines = (subscribed(messages, topic)
              .where(F.col("value").isNotNull())
              .select("partition", "offset", decode_utf8("value").alias("line")))
-    return (lines.dropDuplicates(["partition", "offset"])
-            .select(F.lit(topic).alias("topic"), "partition", "offset", "line"))
+    return lines.distinct().select(F.lit(topic).alias("topic"), "partition", "offset", "line")
 
 
 def message_records(messages: DataFrame, topic: str = "test", keep_errors: bool = False) -> DataFrame:
     """Parsed records of the distinct messages of ``topic``.
 
-    Columns ``partition, offset, id, amount`` (plus ``error``, ``line`` when
-    ``keep_errors``).  Lines are parsed before de-duplication so the shuffle
-    only carries what later steps use; column pruning drops the rest.
+    Columns ``partition, offset, id, amount`` (plus ``error`` when
+    ``keep_errors``).  Lines are parsed before copies are removed, so the
+    shuffle carries only the parsed columns; malformed lines are dropped
+    before it.
     """
     lines = (subscribed(messages, topic)
              .where(F.col("value").isNotNull())
              .select("partition", "offset", decode_utf8("value").alias("line")))
-    parsed = lines.select("partition", "offset", "line", parse_record("line").alias("r"))
-    parsed = parsed.select("partition", "offset", "line", "r.id", "r.amount", "r.error")
+    parsed = parse_lines(lines, "line", keep=["partition", "offset"])
     if keep_errors:
-        return parsed.dropDuplicates(["partition", "offset"])
-    # Copies are identical rows, so malformed lines can be dropped before the
-    # shuffle that removes copies.
-    valid = parsed.where(F.col("error").isNull()).select("partition", "offset", "id", "amount")
-    return valid.dropDuplicates(["partition", "offset"])
+        return parsed.distinct()
+    return parsed.where(F.col("error").isNull()).select("partition", "offset", "id", "amount").distinct()
 
 
 def file_records(files: DataFrame, keep_errors: bool = False) -> DataFrame:
     """Parsed records of landed ``id,amount`` lines (``path, line_no, line, modified_at``)."""
-    parsed = files.select("path", "line_no", "modified_at", parse_record("line").alias("r"))
-    parsed = parsed.select("path", "line_no", "modified_at", "r.id", "r.amount", "r.error")
+    parsed = parse_lines(files, "line", keep=["path", "line_no", "modified_at"])
     if keep_errors:
         return parsed
     return parsed.where(F.col("error").isNull()).drop("error")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.functions.decode import decode_utf8, is_valid_utf8
-from tallyline.functions.records import parse_record
+from tallyline.functions.records import parse_lines
 from tallyline.functions.text import is_blank_line, split_words
 from tallyline.operators.messages import decode_messages, subscribed
 from tallyline.plans.oracle_sql import AMOUNT_FILE_RECORDS_CTE
@@ -21,9 +21,7 @@ def message_decode(spark: SparkSession, tables_dir: str, topic: str = "test") ->
 
 def record_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every landed ``id,amount`` line parsed, with an error class instead of failing."""
-    files = amount_files(spark, tables_dir)
-    return files.select("path", "line_no", parse_record("line").alias("r")).select(
-        "path", "line_no", "r.id", "r.amount", "r.error")
+    return parse_lines(amount_files(spark, tables_dir), "line", keep=["path", "line_no"])
 
 
 RECORD_PARSE_SQL = "WITH " + AMOUNT_FILE_RECORDS_CTE + """
@@ -37,12 +35,12 @@ def classify_messages(messages: DataFrame, topic: str = "test") -> DataFrame:
     ``no_comma``, ``bad_amount`` or ``non_finite``.  Columns ``partition,
     offset, value, id, amount, status``.
     """
-    rows = subscribed(messages, topic).select("partition", "offset", "value")
-    distinct = rows.dropDuplicates(["partition", "offset"])
-    parsed = distinct.select("partition", "offset", "value", parse_record(decode_utf8("value")).alias("r"))
+    rows = subscribed(messages, topic).select("partition", "offset", "value").distinct()
+    decoded = rows.select("partition", "offset", "value", decode_utf8("value").alias("line"))
+    parsed = parse_lines(decoded, "line", keep=["partition", "offset", "value"])
     status = (F.when(F.col("value").isNull(), F.lit("null_value"))
-              .otherwise(F.coalesce(F.col("r.error"), F.lit("valid"))))
-    return parsed.select("partition", "offset", "value", "r.id", "r.amount", status.alias("status"))
+              .otherwise(F.coalesce(F.col("error"), F.lit("valid"))))
+    return parsed.select("partition", "offset", "value", "id", "amount", status.alias("status"))
 
 
 def validate_amount_messages(messages: DataFrame, output_dir: str, topic: str = "test") -> DataFrame:
@@ -78,8 +76,8 @@ def text_messages_validate(spark: SparkSession, tables_dir: str, topic: str = "t
     values that are not UTF-8, empty lines, lines of only spaces, and tokens.
     """
     rows = subscribed(text_messages(spark, tables_dir), topic).select("partition", "offset", "value")
-    per_message = rows.groupBy("partition", "offset").agg(
-        F.count(F.lit(1)).alias("n"), F.first("value").alias("value"))
+    # Copies are identical rows: grouping by the value as well keeps a plain hash aggregate.
+    per_message = rows.groupBy("partition", "offset", "value").agg(F.count(F.lit(1)).alias("n"))
     line = decode_utf8("value")
     flags = per_message.select(
         "partition", "n",
