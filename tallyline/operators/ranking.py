@@ -82,3 +82,34 @@ def _prefix_merge(items: DataFrame, merge, width: int) -> DataFrame:
     joined = scanned.join(carry, "_blk", "left")
     prefix = F.when(F.col("_carry").isNull(), F.col("_prefix")).otherwise(merge(F.col("_carry"), F.col("_prefix")))
     return joined.select("_seq", prefix.alias("_prefix"))
+
+
+def cumulative_by_blocks(df: DataFrame, order: str, sums: Sequence[str] = (), maxes: Sequence[str] = (),
+                         mins: Sequence[str] = (), block: int = 4096, prefix: str = "cum_") -> DataFrame:
+    """Add running sums, maxima and minima along the numeric column ``order``.
+
+    Rows are cut into blocks of ``block`` consecutive ``order`` values: the
+    running values inside a block come from a window partitioned by block, and
+    each block's carry from a running window over the (few) block totals.
+    Nothing runs in a single partition except the block totals.
+    """
+    blk = F.floor(F.col(order) / F.lit(block)).cast("bigint")
+    rows = df.withColumn("_blk", blk)
+    inside = Window.partitionBy("_blk").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    local = rows.select(*df.columns, "_blk",
+                        *[F.sum(c).over(inside).alias(f"_l_{c}") for c in sums],
+                        *[F.max(c).over(inside).alias(f"_l_{c}") for c in maxes],
+                        *[F.min(c).over(inside).alias(f"_l_{c}") for c in mins])
+    totals = rows.groupBy("_blk").agg(*[F.sum(c).alias(f"_t_{c}") for c in sums],
+                                      *[F.max(c).alias(f"_t_{c}") for c in maxes],
+                                      *[F.min(c).alias(f"_t_{c}") for c in mins])
+    before = Window.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    carry = totals.select("_blk", *[F.sum(f"_t_{c}").over(before).alias(f"_c_{c}") for c in sums],
+                          *[F.max(f"_t_{c}").over(before).alias(f"_c_{c}") for c in maxes],
+                          *[F.min(f"_t_{c}").over(before).alias(f"_c_{c}") for c in mins])
+    joined = local.join(carry, "_blk")
+    out = [F.col(c) for c in df.columns]
+    out += [(F.coalesce(F.col(f"_c_{c}"), F.lit(0)) + F.col(f"_l_{c}")).alias(prefix + c) for c in sums]
+    out += [F.greatest(F.col(f"_c_{c}"), F.col(f"_l_{c}")).alias(prefix + c) for c in maxes]
+    out += [F.least(F.col(f"_c_{c}"), F.col(f"_l_{c}")).alias(prefix + c) for c in mins]
+    return joined.select(*out)

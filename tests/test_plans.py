@@ -212,3 +212,24 @@ def test_amount_messages_validate_writes_and_reruns(spark, tables, scratch):
     assert first == dict(expected)
     assert spark.read.parquet(f"{out}/records").count() == sum(v for (p, s), v in first.items() if s == "valid")
     assert spark.read.parquet(f"{out}/quarantine").count() == sum(v for (p, s), v in first.items() if s != "valid")
+
+
+def test_word_totals_per_interval(spark, tables):
+    from datetime import timedelta
+
+    from tallyline.plans.intervals import word_totals_per_interval
+    rows = word_totals_per_interval(spark, tables).orderBy("interval_no").collect()
+    assert [r.interval_no for r in rows] == list(range(1, len(rows) + 1))
+    assert all(b.interval_start - a.interval_start == timedelta(seconds=5) for a, b in zip(rows, rows[1:]))
+    for a, b in zip(rows, rows[1:]):
+        assert b.tokens >= a.tokens and b.records >= a.records and b.distinct_words >= a.distinct_words
+        if b.repeated:
+            assert (b.tokens, b.records, b.distinct_words, b.max_amount) == (a.tokens, a.records,
+                                                                               a.distinct_words, a.max_amount)
+    counts = R.word_counts(R.decoded_messages(tables, "text_messages").values())
+    recs = R.message_records(tables)
+    last = rows[-1]
+    assert (last.tokens, last.distinct_words, last.records) == (sum(counts.values()), len(counts), len(recs))
+    distinct = sum(len({(r["partition"], r["offset"]) for r in R.table(tables, name) if r["topic"] == "test"})
+                   for name in ("text_messages", "amount_messages"))
+    assert sum(r.messages for r in rows) == distinct
