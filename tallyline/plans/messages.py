@@ -33,14 +33,19 @@ def classify_messages(messages: DataFrame, topic: str = "test") -> DataFrame:
 
     Status ``null_value`` for a tombstone, else the parse result: ``valid``,
     ``no_comma``, ``bad_amount`` or ``non_finite``.  Columns ``partition,
-    offset, value, id, amount, status``.
+    offset, value, id, amount, status``; ``value`` is kept for bad messages
+    only.  Messages are classified before copies are removed (copies are
+    identical rows), so the shuffle carries raw bytes only for bad messages.
     """
-    rows = subscribed(messages, topic).select("partition", "offset", "value").distinct()
+    rows = subscribed(messages, topic).select("partition", "offset", "value")
     decoded = rows.select("partition", "offset", "value", decode_utf8("value").alias("line"))
     parsed = parse_lines(decoded, "line", keep=["partition", "offset", "value"])
     status = (F.when(F.col("value").isNull(), F.lit("null_value"))
               .otherwise(F.coalesce(F.col("error"), F.lit("valid"))))
-    return parsed.select("partition", "offset", "value", "id", "amount", status.alias("status"))
+    classified = parsed.select("partition", "offset", "value", "id", "amount", status.alias("status"))
+    return classified.select("partition", "offset",
+                             F.when(F.col("status") != F.lit("valid"), F.col("value")).alias("value"),
+                             "id", "amount", "status").distinct()
 
 
 def validate_amount_messages(messages: DataFrame, output_dir: str, topic: str = "test") -> DataFrame:
@@ -76,28 +81,25 @@ def text_messages_validate(spark: SparkSession, tables_dir: str, topic: str = "t
     values that are not UTF-8, empty lines, lines of only spaces, and tokens.
     """
     rows = subscribed(text_messages(spark, tables_dir), topic).select("partition", "offset", "value")
-    # Copies are identical rows: grouping by the value as well keeps a plain hash aggregate.
-    per_message = rows.groupBy("partition", "offset", "value").agg(F.count(F.lit(1)).alias("n"))
     line = decode_utf8("value")
-    flags = per_message.select(
-        "partition", "n",
-        F.col("value").isNull().alias("is_null"),
-        (F.col("value").isNotNull() & ~is_valid_utf8("value")).alias("invalid"),
-        (line == F.lit("")).alias("empty"),
-        is_blank_line(line).alias("blank"),
+    # Every measure is computed per row before copies are removed: copies are
+    # identical rows with identical measures, so only small numbers are shuffled.
+    flags = rows.select(
+        "partition", "offset",
+        F.col("value").isNull().cast("int").alias("is_null"),
+        (F.col("value").isNotNull() & ~is_valid_utf8("value")).cast("int").alias("invalid"),
+        (line == F.lit("")).cast("int").alias("empty"),
+        is_blank_line(line).cast("int").alias("blank"),
         F.when(F.col("value").isNotNull(), F.size(split_words(line))).otherwise(F.lit(0)).alias("tokens"))
+    keys = ["partition", "offset", "is_null", "invalid", "empty", "blank", "tokens"]
+    per_message = flags.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
 
-    def count_if(c):
-        return F.sum(F.col(c).cast("bigint"))
+    def total(c):
+        return F.coalesce(F.sum(c), F.lit(0)).cast("bigint")
 
-    out = flags.groupBy("partition").agg(
+    out = per_message.groupBy("partition").agg(
         F.sum("n").alias("rows"), F.count(F.lit(1)).alias("messages"),
-        count_if("is_null").alias("null_values"), count_if("invalid").alias("invalid_utf8"),
-        count_if("empty").alias("empty_lines"), count_if("blank").alias("blank_lines"),
-        F.sum("tokens").cast("bigint").alias("tokens"))
+        total("is_null").alias("null_values"), total("invalid").alias("invalid_utf8"),
+        total("empty").alias("empty_lines"), total("blank").alias("blank_lines"), total("tokens").alias("tokens"))
     return out.select("partition", "rows", "messages", (F.col("rows") - F.col("messages")).alias("copies"),
-                      F.coalesce("null_values", F.lit(0)).alias("null_values"),
-                      F.coalesce("invalid_utf8", F.lit(0)).alias("invalid_utf8"),
-                      F.coalesce("empty_lines", F.lit(0)).alias("empty_lines"),
-                      F.coalesce("blank_lines", F.lit(0)).alias("blank_lines"),
-                      "tokens")
+                      "null_values", "invalid_utf8", "empty_lines", "blank_lines", "tokens")
