@@ -37,26 +37,25 @@ def decode_messages(messages: DataFrame, topic: str = "test") -> DataFrame:
     return lines.distinct().select(F.lit(topic).alias("topic"), "partition", "offset", "line")
 
 
-def message_records(messages: DataFrame, topic: str = "test", keep_errors: bool = False) -> DataFrame:
+def message_records(messages: DataFrame, topic: str = "test") -> DataFrame:
     """Parsed records of the distinct messages of ``topic``.
 
-    Columns ``partition, offset, id, amount`` (plus ``error`` when
-    ``keep_errors``).  Lines are parsed before copies are removed, so the
-    shuffle carries only the parsed columns; malformed lines are dropped
-    before it.
+    Columns ``partition, offset, id, amount, error``; malformed lines keep a
+    null ``id`` and ``amount``.  Lines are parsed before copies are removed,
+    so the shuffle carries only parsed columns.  Malformed lines are not
+    filtered out here: a filter would be pushed below the parse and evaluate
+    it twice, while aggregates skip null amounts and the top-k operators drop
+    them after ranking.
     """
     lines = (subscribed(messages, topic)
              .where(F.col("value").isNotNull())
              .select("partition", "offset", decode_utf8("value").alias("line")))
-    parsed = parse_lines(lines, "line", keep=["partition", "offset"])
-    if keep_errors:
-        return parsed.distinct()
-    return parsed.where(F.col("error").isNull()).select("partition", "offset", "id", "amount").distinct()
-
-
-def file_records(files: DataFrame, keep_errors: bool = False) -> DataFrame:
-    """Parsed records of landed ``id,amount`` lines (``path, line_no, line, modified_at``)."""
-    parsed = parse_lines(files, "line", keep=["path", "line_no", "modified_at"])
-    if keep_errors:
-        return parsed
-    return parsed.where(F.col("error").isNull()).drop("error")
+    return parse_lines(lines, "line", keep=["partition", "offset"]).distinct()
+
+
+def file_records(files: DataFrame) -> DataFrame:
+    """Parsed landed ``id,amount`` lines: ``path, line_no, modified_at, id, amount, error``.
+
+    Malformed lines keep a null ``id`` and ``amount`` (see ``message_records``).
+    """
+    return parse_lines(files, "line", keep=["path", "line_no", "modified_at"])

@@ -95,8 +95,15 @@ def finish(partials: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 
 def summarize(records: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
-    """Published summary of records: one row, or one row per group."""
-    return finish(partial_summary(records, group_cols), keep=group_cols)
+    """Published summary of records: one row, or one row per group.
+
+    Null amounts (malformed lines) are skipped; a group without any amount
+    has no row.
+    """
+    partial = partial_summary(records, group_cols)
+    if group_cols:
+        partial = partial.where(F.col("cnt") > F.lit(0))
+    return finish(partial, keep=group_cols)
 
 
 def ranked_top(records: DataFrame, k: int, arrival: Sequence[str],
@@ -108,6 +115,8 @@ def ranked_top(records: DataFrame, k: int, arrival: Sequence[str],
     """
     order = [F.col("amount").desc()] + [F.col(c).asc() for c in arrival]
     top = records.select(*columns, *[c for c in arrival if c not in columns]).orderBy(*order).limit(k)
+    # Malformed lines (null amounts) sort last and are dropped after the limit.
+    top = top.where(F.col("amount").isNotNull())
     rank = F.row_number().over(Window.orderBy(*order)).cast("int")
     return top.select(rank.alias("rank"), *columns)
 
@@ -120,8 +129,9 @@ def top_per_group(records: DataFrame, group_cols: Sequence[str], k: int, arrival
     """
     order = [F.col("amount").desc()] + [F.col(c).asc() for c in arrival]
     w = Window.partitionBy(*group_cols).orderBy(*order)
-    return (records.withColumn("rank", F.row_number().over(w).cast("int"))
-            .where(F.col("rank") <= F.lit(k)))
+    ranked = records.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= F.lit(k))
+    # Malformed lines (null amounts) sort last and are dropped after ranking.
+    return ranked.where(F.col("amount").isNotNull())
 
 
 def attach_row(rows: DataFrame, single_row: DataFrame, columns: Sequence[str]) -> DataFrame:

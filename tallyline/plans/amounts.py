@@ -24,8 +24,8 @@ MESSAGE_ARRIVAL = ["partition", "offset"]
 TOP_K = 5
 
 
-def _file_recs(spark, tables_dir, keep_errors=False):
-    return file_records(amount_files(spark, tables_dir), keep_errors=keep_errors)
+def _file_recs(spark, tables_dir):
+    return file_records(amount_files(spark, tables_dir))
 
 
 def _message_recs(spark, tables_dir):
@@ -162,7 +162,7 @@ def amount_summary_running(spark: SparkSession, tables_dir: str) -> DataFrame:
     arrival order, then a blocked prefix merge: no step holds more than one
     block of files.
     """
-    recs = _file_recs(spark, tables_dir, keep_errors=True)
+    recs = _file_recs(spark, tables_dir)
     per_file = S.partial_summary(recs, ["path", "modified_at"])
     numbered = with_row_number(per_file, [F.col("modified_at").asc(), F.col("path").asc()], "batch_no")
     items = numbered.select((F.col("batch_no") - 1).alias("seq"),

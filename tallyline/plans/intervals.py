@@ -70,7 +70,7 @@ def word_totals_per_interval(spark: SparkSession, tables_dir: str) -> DataFrame:
     first_seen = words.groupBy("word").agg(F.min("iv").alias("iv")).groupBy("iv").agg(
         F.count(F.lit(1)).alias("new_words"))
     recs = parse_lines(amount.where(F.col("value").isNotNull()).select("iv", decode_utf8("value").alias("line")),
-                       "line", keep=["iv"]).where(F.col("error").isNull())
+                       "line", keep=["iv"])
     summary = recs.groupBy("iv").agg(F.count("amount").alias("records"), F.max("amount").alias("max_amount"),
                                      F.min("amount").alias("min_amount"),
                                      F.sum(exact_decimal("amount")).alias("sum_exact"),
