@@ -27,7 +27,7 @@ import logging
 from tallyline.session import build_session, checkpoint_root
 from tallyline.sinks.stores import RedisHashStore, RedisListStore, TableHashStore, TableListStore
 from tallyline.sources import streams
-from tallyline.sources.text_files import number_lines
+from tallyline.sources.text_files import ARRIVAL_TYPE, with_arrival
 from tallyline.streaming.amount_summary import SummarySnapshots, start_amount_summary
 from tallyline.streaming.common import DEFAULT_TRIGGER, message_lines
 from tallyline.streaming.word_count import start_word_count_console, start_word_count_hash
@@ -86,10 +86,10 @@ def main(argv=None):
         if args.job.startswith("kafka"):
             arrival, arrival_type, prepare = ["partition", "offset"], "struct<partition:int,offset:bigint>", None
         elif args.job.startswith("files"):
-            arrival, arrival_type = ["path", "line_no"], "struct<path:string,line_no:bigint>"
+            arrival, arrival_type = ["modified_at", "path", "block", "pos"], ARRIVAL_TYPE
 
             def prepare(batch):
-                return number_lines(batch.select("value", "_metadata"), args.folder)
+                return with_arrival(batch.select("value", "_metadata"), args.folder)
         else:
             # A socket carries no position; lines are ranked by arrival inside the batch only.
             from pyspark.sql import functions as F
