@@ -27,6 +27,23 @@ DEFAULT_CONF = {
 }
 
 
+def ship_with_tasks() -> None:
+    """Send this package's functions to Python workers by value.
+
+    Operators that run Python in tasks (line numbering, file writers, store
+    writers) then work even where executors do not have the package
+    installed.  Safe to call many times.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    package = sys.modules[__name__.split(".")[0]]
+    if not getattr(package, "_shipped_by_value", False):
+        cloudpickle.register_pickle_by_value(package)
+        package._shipped_by_value = True
+
+
 def build_session(master: str = "local[*]", app_name: str = "tallyline",
                   shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs are tuned for."""

@@ -3,6 +3,8 @@
 import random
 from decimal import Decimal
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tallyline.operators import summary as S
@@ -91,3 +93,31 @@ def test_attach_row_adds_single_row_columns(spark):
     recs = records(spark)
     out = S.attach_row(S.ranked_top(recs, 2, ["seq"]), S.summarize(recs), ["cnt", "max_amount"]).collect()
     assert [(r.rank, r.cnt, r.max_amount) for r in sorted(out)] == [(1, 9, 50.05), (2, 9, 50.05)]
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 5), st.sampled_from(["ID_a", "ID_b", "ID_A", ""]),
+                          st.decimals(min_value=-300, max_value=300, places=2, allow_nan=False)),
+                min_size=0, max_size=40),
+       st.integers(1, 6))
+def test_results_do_not_depend_on_partitioning(spark, rows, parts):
+    data = [(i, b, ident, float(a)) for i, (b, ident, a) in enumerate(rows)]
+    whole = records(spark, data)
+    split = whole.repartition(parts)
+    assert S.summarize(split).first() == S.summarize(whole).first()
+    assert S.ranked_top(split, 5, ["seq"]).collect() == S.ranked_top(whole, 5, ["seq"]).collect()
+
+
+@settings(max_examples=6, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 9), st.decimals(min_value=0, max_value=99, places=2)), max_size=30))
+def test_partition_top_equals_summary_when_groups_are_small(spark, rows):
+    per_batch = {}
+    data = []
+    for seq, (batch, amount) in enumerate(rows):
+        if per_batch.get(batch, 0) < 5:
+            per_batch[batch] = per_batch.get(batch, 0) + 1
+            data.append((seq, batch, "ID_x", float(amount)))
+    recs = records(spark, data)
+    top = S.top_per_group(recs, ["batch_id"], 5, ["seq"])
+    assert top.count() == len(data)
+    assert S.summarize(top.select("amount")).first() == S.summarize(recs.select("amount")).first()
