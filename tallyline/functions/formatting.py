@@ -52,3 +52,25 @@ def two_decimals(amount: Column | str) -> Column:
     formatted = F.when(dec.isNotNull(), _format_decimal(dec, negative)).otherwise(
         F.format_string("%.2f", amount))
     return F.when(amount.isNull(), F.lit("null")).otherwise(formatted)
+
+
+def format_two_decimals(value) -> str:
+    """Driver-side twin of ``two_decimals`` / ``two_decimals_exact`` for a few collected values.
+
+    Used where a handful of numbers (one summary and its top records) are
+    already on the driver, so printing them needs no Spark job.  A float is
+    rounded from its shortest round-trip text, a Decimal exactly.
+    """
+    from decimal import ROUND_HALF_UP, Decimal
+
+    if value is None:
+        return "null"
+    if isinstance(value, float):
+        text = repr(value)
+        dec = Decimal(text)
+        negative = text.startswith("-")
+    else:
+        dec = Decimal(value)
+        negative = dec < 0
+    rounded = abs(dec).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+    return ("-" if negative else "") + f"{rounded:f}"

@@ -81,7 +81,8 @@ def main(argv=None):
     if args.job.endswith("word-count-console"):
         query = start_word_count_console(lines, checkpoint, name, args.trigger)
     elif args.job.endswith("word-count-hash"):
-        query = start_word_count_hash(lines, checkpoint, hash_store, args.hash_key, args.trigger)
+        pair_log = args.store[len("table:"):] + "/pairs" if args.store.startswith("table:") else None
+        query = start_word_count_hash(lines, checkpoint, hash_store, args.hash_key, args.trigger, pair_log=pair_log)
     else:
         if args.job.startswith("kafka"):
             arrival, arrival_type, prepare = ["partition", "offset"], "struct<partition:int,offset:bigint>", None

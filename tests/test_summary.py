@@ -121,3 +121,19 @@ def test_partition_top_equals_summary_when_groups_are_small(spark, rows):
     top = S.top_per_group(recs, ["batch_id"], 5, ["seq"])
     assert top.count() == len(data)
     assert S.summarize(top.select("amount")).first() == S.summarize(recs.select("amount")).first()
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.decimals(min_value=-300, max_value=300, places=4, allow_nan=False), max_size=12))
+def test_driver_side_report_matches_the_spark_report(spark, amounts):
+    from tallyline.streaming.amount_summary import state_lines
+
+    data = [(i, 0, f"ID_{i:06x}", float(a)) for i, a in enumerate(amounts)]
+    recs = records(spark, data)
+    partial = S.partial_summary(recs)
+    top = S.ranked_top(recs, 5, ["seq"])
+    spark_lines = [r.line for r in summary_lines(partial, top).orderBy("line_no").collect()]
+    spark_lists = sorted(tuple(r) for r in summary_value_rows(partial).unionByName(top_value_rows(top)).collect())
+    lines, lists = state_lines(partial.first(), top.orderBy("rank").collect())
+    assert lines == spark_lines
+    assert sorted(lists) == spark_lists
