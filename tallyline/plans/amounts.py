@@ -294,6 +294,33 @@ def summary_report(spark: SparkSession, tables_dir: str, k: int = TOP_K) -> Data
     return summary_lines(S.partial_summary(recs), S.ranked_top(recs, k, FILE_ARRIVAL))
 
 
+# Two decimals, half away from zero, from the shortest text of a double (DuckDB prints shortest).
+_FMT = ("CASE WHEN {x} IS NULL THEN 'null' ELSE (CASE WHEN {x}::VARCHAR LIKE '-%' THEN '-' ELSE '' END) "
+        "|| abs(round({x}::VARCHAR::DECIMAL(38,18), 2))::VARCHAR END")
+
+SUMMARY_REPORT_SQL = "WITH " + AMOUNT_FILE_RECORDS_CTE + """,
+s AS (
+  SELECT max(amount) AS mx, min(amount) AS mn, count(amount) AS n,
+         coalesce(sum(amount::VARCHAR::DECIMAL(38,18)), 0) AS sm
+  FROM valid_file_records
+), cents AS (
+  SELECT *, CASE WHEN n > 0 THEN (abs(sm * 10000000000)::HUGEINT * 200 + n::HUGEINT * 10000000000)
+                                 // (2 * n::HUGEINT * 10000000000) END AS avg_cents
+  FROM s
+), top AS (
+  SELECT id, amount, row_number() OVER (ORDER BY amount DESC, modified_at, path, line_no) AS rk
+  FROM valid_file_records QUALIFY rk <= 5
+)
+SELECT 0 AS line_no, 'max: ' || """ + _FMT.format(x="mx") + """ AS line FROM cents
+UNION ALL SELECT 1, 'min: ' || """ + _FMT.format(x="mn") + """ FROM cents
+UNION ALL SELECT 2, 'sum: ' || (CASE WHEN sm < 0 THEN '-' ELSE '' END) || abs(round(sm, 2))::VARCHAR FROM cents
+UNION ALL SELECT 3, 'cnt: ' || n::VARCHAR FROM cents
+UNION ALL SELECT 4, 'avg: ' || CASE WHEN n = 0 THEN 'null' ELSE (CASE WHEN sm < 0 THEN '-' ELSE '' END)
+    || (avg_cents // 100)::VARCHAR || '.' || lpad((avg_cents % 100)::VARCHAR, 2, '0') END FROM cents
+UNION ALL SELECT 5, 'top5:'
+UNION ALL SELECT CAST(5 + rk AS INTEGER), chr(9) || id || ': ' || """ + _FMT.format(x="amount") + """ FROM top"""
+
+
 def summary_value_rows(summary_partial: DataFrame) -> DataFrame:
     """``poc:agg:name`` and ``poc:agg:value`` list rows (``key, pos, value``)."""
     report = summary_lines(summary_partial, summary_partial.sparkSession.createDataFrame(
