@@ -19,22 +19,28 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyline.session import materialize
+
 
 def with_row_number(df: DataFrame, order: Sequence[Column], name: str = "rank") -> DataFrame:
     """Add ``name`` = 1-based position of each row in ``order`` (a total order).
 
-    The sorted rows are checkpointed to the session's checkpoint folder, so
-    partition ids and in-partition positions are fixed once and survive the
-    loss of an executor.
+    The sorted rows, tagged with their partition id and in-partition
+    position, are written once to the session's checkpoint folder, so the
+    tags are fixed and survive the loss of an executor.
     """
     tagged = (df.orderBy(*order)
               .withColumn("_pid", F.spark_partition_id())
               .withColumn("_mid", F.monotonically_increasing_id()))
-    tagged = tagged.checkpoint(eager=True)
-    counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_m0"))
-    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_pid", "_m0", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    # One row per partition of the sorted frame: a size bound known in advance.
+    tagged = materialize(tagged, "sorted")
+    # One row per partition of the sorted frame, a size known in advance: the
+    # running offsets are computed on the driver and broadcast back.
+    counts = sorted(tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_m0")).collect())
+    rows, offset = [], 0
+    for pid, n, first in counts:
+        rows.append((pid, first, offset))
+        offset += n
+    offsets = df.sparkSession.createDataFrame(rows, "_pid int, _m0 bigint, _off bigint")
     joined = tagged.join(F.broadcast(offsets), "_pid")
     position = (F.col("_off") + (F.col("_mid") - F.col("_m0")) + F.lit(1)).cast("bigint")
     return joined.select(*df.columns, position.alias(name))
@@ -42,7 +48,7 @@ def with_row_number(df: DataFrame, order: Sequence[Column], name: str = "rank")
 
 def prefix_merge(items: DataFrame, seq: str, value: str, merge: Callable[[Column, Column], Column],
                  width: int = 64) -> DataFrame:
-    """Inclusive prefix merge of ``value`` along the dense sequence ``seq`` (0..n-1).
+    """Inclusive prefix merge of ``value`` along ``seq``, consecutive integers (0..n-1).
 
     Returns ``seq, prefix``.  ``merge(a, b)`` must be associative.  Runs one
     count per level to know when a single block is enough; the number of
@@ -70,7 +76,7 @@ def _prefix_merge(items: DataFrame, merge, width: int) -> DataFrame:
     block = F.floor(F.col("_seq") / F.lit(width)).cast("bigint")
     blocks = (items.groupBy(block.alias("_blk"))
               .agg(F.array_sort(F.collect_list(F.struct("_seq", "_val"))).alias("_vals")))
-    blocks = blocks.checkpoint(eager=True)
+    blocks = materialize(blocks, "blocks")
     scanned = blocks.select("_blk", F.explode(_scan_block(F.col("_vals"), merge)).alias("_s")).select(
         "_blk", "_s._seq", "_s._prefix")
     if blocks.count() <= 1:
@@ -91,8 +97,11 @@ def cumulative_by_blocks(df: DataFrame, order: str, sums: Sequence[str] = (), ma
     Rows are cut into blocks of ``block`` consecutive ``order`` values: the
     running values inside a block come from a window partitioned by block, and
     each block's carry from a running window over the (few) block totals.
-    Nothing runs in a single partition except the block totals.
+    Only the block totals (one row per block) meet in one partition.
     """
+    named = [*sums, *maxes, *mins]
+    if len(set(named)) != len(named):
+        raise ValueError("a column may appear in only one of sums, maxes and mins")
     blk = F.floor(F.col(order) / F.lit(block)).cast("bigint")
     rows = df.withColumn("_blk", blk)
     inside = Window.partitionBy("_blk").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)

@@ -106,19 +106,34 @@ def summarize(records: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
     return finish(partial, keep=group_cols)
 
 
+def rank_bounded(top: DataFrame, order: Sequence[Column], columns: Sequence[str],
+                 rank_type: str = "int") -> DataFrame:
+    """Number the rows of an already limited frame (a few rows) 1..n in ``order``.
+
+    The rows are gathered into one sorted array and exploded with their
+    positions: one small aggregate instead of a window without partitions.
+    ``order`` must be ascending column expressions (negate to sort descending).
+    """
+    keys = [e.alias(f"_k{i}") for i, e in enumerate(order)]
+    values = [F.col(c).alias(f"_v{i}") for i, c in enumerate(columns)]
+    packed = top.agg(F.array_sort(F.collect_list(F.struct(*keys, *values))).alias("_rows"))
+    exploded = packed.select(F.posexplode("_rows").alias("_pos", "_row"))
+    return exploded.select((F.col("_pos") + 1).cast(rank_type).alias("rank"),
+                           *[F.col("_row")[f"_v{i}"].alias(c) for i, c in enumerate(columns)])
+
+
 def ranked_top(records: DataFrame, k: int, arrival: Sequence[str],
                columns: Sequence[str] = ("id", "amount")) -> DataFrame:
     """The ``k`` largest records with ``rank`` 1..k; ties go to the earlier arrival.
 
     Plans as ``TakeOrderedAndProject``: each task keeps its own k best rows and
-    only those reach the final single-partition merge.
+    only those reach the final merge.
     """
     order = [F.col("amount").desc()] + [F.col(c).asc() for c in arrival]
     top = records.select(*columns, *[c for c in arrival if c not in columns]).orderBy(*order).limit(k)
     # Malformed lines (null amounts) sort last and are dropped after the limit.
     top = top.where(F.col("amount").isNotNull())
-    rank = F.row_number().over(Window.orderBy(*order)).cast("int")
-    return top.select(rank.alias("rank"), *columns)
+    return rank_bounded(top, [-F.col("amount")] + [F.col(c) for c in arrival], columns)
 
 
 def top_per_group(records: DataFrame, group_cols: Sequence[str], k: int, arrival: Sequence[str]) -> DataFrame:

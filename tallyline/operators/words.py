@@ -11,11 +11,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.functions.text import split_words
 from tallyline.operators.ranking import with_row_number
+from tallyline.operators.summary import rank_bounded
 
 BANNER = "-" * 50  # the report banner: fifty dashes, then the job name
 
@@ -65,8 +66,7 @@ def report_line():
 def top_words(totals: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` most frequent words, ranked; a top-k sort, not a full one."""
     top = totals.select("word", "cnt").orderBy(*rank_order()).limit(k)
-    rank = F.row_number().over(Window.orderBy(*rank_order())).cast("int")
-    return top.select(rank.alias("rank"), "word", "cnt")
+    return rank_bounded(top, [-F.col("cnt"), F.col("word")], ["word", "cnt"])
 
 
 def word_report(totals: DataFrame, job_name: str = "word_count") -> DataFrame:

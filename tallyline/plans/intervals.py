@@ -19,6 +19,7 @@ from tallyline.functions.records import parse_lines
 from tallyline.functions.text import split_words
 from tallyline.operators.messages import subscribed
 from tallyline.operators.ranking import cumulative_by_blocks
+from tallyline.session import materialize
 from tallyline.sources.tables import amount_messages, text_messages
 
 INTERVAL_SECONDS = 5  # the original trigger interval
@@ -61,8 +62,12 @@ def word_totals_per_interval(spark: SparkSession, tables_dir: str) -> DataFrame:
     (``records``, ``max_amount``, ``min_amount``, ``sum_amount``,
     ``avg_amount``).
     """
-    text = arrival_times(text_messages(spark, tables_dir)).withColumn("iv", _interval(F.col("arrival")))
-    amount = arrival_times(amount_messages(spark, tables_dir)).withColumn("iv", _interval(F.col("arrival")))
+    # Each topic's arrival intervals are computed once: the bounds, the
+    # per-interval measures and the message counts all read them.
+    text = materialize(arrival_times(text_messages(spark, tables_dir)).select(
+        _interval(F.col("arrival")).alias("iv"), "value"), "text-arrivals")
+    amount = materialize(arrival_times(amount_messages(spark, tables_dir)).select(
+        _interval(F.col("arrival")).alias("iv"), "value"), "amount-arrivals")
 
     lines = text.where(F.col("value").isNotNull()).select("iv", decode_utf8("value").alias("line"))
     words = lines.select("iv", F.explode(split_words("line")).alias("word"))

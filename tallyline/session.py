@@ -86,6 +86,18 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{root}/tallyline-{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def materialize(df, purpose: str):
+    """Write ``df`` once as Parquet under the shared checkpoint folder and read it back.
+
+    Cuts the lineage like a reliable checkpoint, but computes the input only
+    once (an RDD checkpoint runs its input a second time to write it unless it
+    is also cached).  The copy survives the loss of any executor.
+    """
+    folder = work_folder(df.sparkSession, purpose)
+    df.write.parquet(folder)
+    return df.sparkSession.read.parquet(folder)
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so local-mode helpers can use the OS path."""
     if path.startswith("file://"):

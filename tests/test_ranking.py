@@ -39,3 +39,21 @@ def test_prefix_merge_top_k_lists(spark):
         seen = sorted(seen + x)[:3]
         expected.append(seen)
     assert got == expected
+
+
+def test_cumulative_by_blocks_with_gaps(spark):
+    from tallyline.operators.ranking import cumulative_by_blocks
+    rng = random.Random(11)
+    keys = sorted(rng.sample(range(10_000, 20_000), 300))
+    rows = [(k, rng.randrange(-50, 50), rng.uniform(-5, 5), rng.uniform(-5, 5)) for k in keys]
+    df = spark.createDataFrame(rows, "k bigint, v bigint, x double, y double")
+    out = cumulative_by_blocks(df, "k", sums=["v"], maxes=["x"], mins=["y"], block=16, prefix="c_")
+    got = [(r.k, r.c_v, r.c_x, r.c_y) for r in out.orderBy("k").collect()]
+    total, top, low = 0, None, None
+    expected = []
+    for k, v, x, y in rows:
+        total += v
+        top = x if top is None else max(top, x)
+        low = y if low is None else min(low, y)
+        expected.append((k, total, top, low))
+    assert got == expected
