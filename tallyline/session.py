@@ -86,16 +86,22 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{root}/tallyline-{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df, purpose: str):
-    """Write ``df`` once as Parquet under the shared checkpoint folder and read it back.
+def materialize(df, purpose: str = ""):
+    """Compute ``df`` once into a reliable checkpoint under the shared checkpoint folder.
 
-    Cuts the lineage like a reliable checkpoint, but computes the input only
-    once (an RDD checkpoint runs its input a second time to write it unless it
-    is also cached).  The copy survives the loss of any executor.
+    Cuts the lineage and survives the loss of any executor.  The frame is
+    cached while the checkpoint is written (an RDD checkpoint otherwise runs
+    its input a second time), and the checkpoint files are removed by Spark
+    once nothing refers to them (``spark.cleaner.referenceTracking.cleanCheckpoints``).
     """
-    folder = work_folder(df.sparkSession, purpose)
-    df.write.parquet(folder)
-    return df.sparkSession.read.parquet(folder)
+    from pyspark import StorageLevel
+
+    checkpoint_root(df.sparkSession)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
 
 
 def local_path(path: str) -> str:
