@@ -17,6 +17,7 @@ ORACLES = {
     "amount_summary_running": (amounts.amount_summary_running, amounts.AMOUNT_SUMMARY_RUNNING_SQL),
     "top_records_merge": (amounts.top_records_merge, amounts.TOP_RECORDS_MERGE_SQL),
     "top_records_running": (amounts.top_records_running, amounts.TOP_RECORDS_RUNNING_SQL),
+    "summary_report": (amounts.summary_report, amounts.SUMMARY_REPORT_SQL),
     "record_parse": (messages.record_parse, messages.RECORD_PARSE_SQL),
     "tokenize": (words.tokenize, words.TOKENIZE_SQL),
     "text_file_line_filter": (words.text_file_line_filter, words.TEXT_FILE_LINE_FILTER_SQL),
