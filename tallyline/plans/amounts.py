@@ -261,6 +261,42 @@ def amount_summary_resume_from_lists(spark: SparkSession, tables_dir: str, k: in
     return S.attach_row(top, merged, S.SUMMARY_COLUMNS)
 
 
+AMOUNT_SUMMARY_RESUME_FROM_LISTS_SQL = "WITH " + AMOUNT_FILE_RECORDS_CTE + """,
+stored AS (
+  SELECT max(CASE WHEN pos = 0 THEN value END) AS mx_t, max(CASE WHEN pos = 1 THEN value END) AS mn_t,
+         max(CASE WHEN pos = 2 THEN value END) AS sm_t, max(CASE WHEN pos = 3 THEN value END) AS n_t
+  FROM list_snapshot WHERE key = 'poc:agg:value'
+), initial AS (
+  SELECT coalesce(TRY_CAST(n_t AS BIGINT), 0) AS n0,
+         CASE WHEN coalesce(TRY_CAST(n_t AS BIGINT), 0) > 0 THEN TRY_CAST(mx_t AS DOUBLE) END AS mx0,
+         CASE WHEN coalesce(TRY_CAST(n_t AS BIGINT), 0) > 0 THEN TRY_CAST(mn_t AS DOUBLE) END AS mn0,
+         coalesce(TRY_CAST(sm_t AS DECIMAL(38,18)), 0) AS sm0
+  FROM stored
+), added AS (
+  SELECT max(amount) AS mx1, min(amount) AS mn1, count(amount) AS n1,
+         coalesce(sum(amount::VARCHAR::DECIMAL(38,18)), 0) AS sm1
+  FROM valid_file_records
+), merged AS (
+  SELECT CASE WHEN mx0 IS NULL THEN mx1 WHEN mx1 IS NULL THEN mx0 ELSE greatest(mx0, mx1) END AS max_amount,
+         CASE WHEN mn0 IS NULL THEN mn1 WHEN mn1 IS NULL THEN mn0 ELSE least(mn0, mn1) END AS min_amount,
+         CAST(sm0 + sm1 AS DOUBLE) AS sum_amount, n0 + n1 AS cnt
+  FROM initial, added
+), candidates AS (
+  SELECT n.value AS id, TRY_CAST(v.value AS DOUBLE) AS amount, 0 AS src, n.pos AS p,
+         NULL::TIMESTAMP AS m, NULL::VARCHAR AS f, NULL::BIGINT AS l
+  FROM list_snapshot n JOIN list_snapshot v ON n.pos = v.pos
+  WHERE n.key = 'poc:top5:name' AND v.key = 'poc:top5:value' AND TRY_CAST(v.value AS DOUBLE) IS NOT NULL
+  UNION ALL
+  SELECT id, amount, 1, NULL, modified_at, path, line_no FROM valid_file_records
+), top AS (
+  SELECT id, amount, row_number() OVER (ORDER BY amount DESC, src, p, m, f, l) AS rank
+  FROM candidates QUALIFY rank <= 5
+)
+SELECT CAST(rank AS INTEGER) AS rank, id, amount, max_amount, min_amount, sum_amount, CAST(cnt AS BIGINT) AS cnt,
+       sum_amount / nullif(cnt, 0) AS avg_amount
+FROM top, merged"""
+
+
 # ------------------------------------------------------------------ reports
 
 def summary_lines(summary_partial: DataFrame, top: DataFrame) -> DataFrame:

@@ -18,6 +18,8 @@ ORACLES = {
     "top_records_merge": (amounts.top_records_merge, amounts.TOP_RECORDS_MERGE_SQL),
     "top_records_running": (amounts.top_records_running, amounts.TOP_RECORDS_RUNNING_SQL),
     "summary_report": (amounts.summary_report, amounts.SUMMARY_REPORT_SQL),
+    "amount_summary_resume_from_lists": (amounts.amount_summary_resume_from_lists,
+                                         amounts.AMOUNT_SUMMARY_RESUME_FROM_LISTS_SQL),
     "record_parse": (messages.record_parse, messages.RECORD_PARSE_SQL),
     "tokenize": (words.tokenize, words.TOKENIZE_SQL),
     "text_file_line_filter": (words.text_file_line_filter, words.TEXT_FILE_LINE_FILTER_SQL),
