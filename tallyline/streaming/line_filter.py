@@ -7,12 +7,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyline.functions.text import contains_literal
 from tallyline.sinks.console import print_lines
-from tallyline.streaming.common import apply_trigger
+from tallyline.streaming.common import apply_trigger, start_query
 
 
 def start_line_filter(lines: DataFrame, checkpoint: str, needle: str = "Spark", output: str | None = None,
                       keep: tuple[str, ...] = ("partition", "offset"), trigger: str | None = None,
-                      out=None) -> StreamingQuery:
+                      out=None, state_partitions: int | None = None) -> StreamingQuery:
     """Print the matching lines of every batch and keep them in ``output/batch_id=N``."""
     matches = lines.where(contains_literal("line", needle)).select(*keep, "line")
 
@@ -26,4 +26,4 @@ def start_line_filter(lines: DataFrame, checkpoint: str, needle: str = "Spark",
             batch.unpersist()
 
     writer = matches.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
-    return apply_trigger(writer, trigger).start()
+    return start_query(apply_trigger(writer, trigger), lines.sparkSession, state_partitions)

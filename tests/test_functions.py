@@ -53,7 +53,8 @@ def test_split_words_cases(spark):
 
 
 @settings(max_examples=20, deadline=None)
-@given(st.lists(st.text(alphabet=st.sampled_from(["a", "b", " ", "\t", "é", ","]), max_size=12), min_size=1, max_size=40))
+@given(st.lists(st.text(alphabet=st.sampled_from(["a", "b", " ", "\t", "é", ","]), max_size=12),
+                min_size=1, max_size=40))
 def test_split_words_matches_java_split(spark, lines):
     df = spark.createDataFrame([(x,) for x in lines], "line string")
     got = [r.w for r in df.select(split_words("line").alias("w")).collect()]

@@ -116,7 +116,8 @@ def test_summary_report(spark, tables):
     valid = [(i, ident, a) for i, ident, a, e in recs if e is None]
     exact = sum(Decimal(repr(a)) for *_, a in valid)
     top = sorted(valid, key=lambda r: (-r[2], r[0]))[:5]
-    expected = [f"max: {R.two_decimals(max(a for *_, a in valid))}", f"min: {R.two_decimals(min(a for *_, a in valid))}",
+    expected = [f"max: {R.two_decimals(max(a for *_, a in valid))}",
+                f"min: {R.two_decimals(min(a for *_, a in valid))}",
                 f"sum: {R.two_decimals_exact(exact)}", f"cnt: {len(valid)}",
                 f"avg: {R.two_decimals_exact(exact / len(valid))}", "top5:"]
     expected += [f"\t{ident}: {R.two_decimals(a)}" for _, ident, a in top]
