@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from tallyline.session import ship_with_tasks, work_folder
 
+BATCH_BYTES = 4_000_000
+
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` to a new Parquet folder under the shared checkpoint folder and read it back.
@@ -36,10 +38,21 @@ def matching(documents: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     return rows.join(keys.select("doc_id", "digest"), same, how).select("row.*")
 
 
-def map_arrow(df: DataFrame, function, schema: str) -> DataFrame:
-    """``mapInArrow`` with this package's functions sent along by value."""
+def map_arrow(df: DataFrame, function, schema: str, most_bytes: int = BATCH_BYTES) -> DataFrame:
+    """``mapInArrow`` with this package's functions sent along by value.
+
+    Batches come in slices of about ``most_bytes`` (a longer row is a slice of
+    its own), so that a task's memory doesn't grow with the length of the texts.
+    """
     ship_with_tasks()
-    return df.mapInArrow(function, schema)
+
+    def sliced(batches):
+        for batch in batches:
+            rows = max(1, int(batch.num_rows * most_bytes / max(most_bytes, batch.nbytes)))
+            for k in range(0, batch.num_rows, rows):
+                yield batch.slice(k, rows)
+
+    return df.mapInArrow(lambda batches: function(sliced(batches)), schema)
 
 
 def labelled_sample(documents: DataFrame, labels: DataFrame, columns: Sequence[str], rows: int) -> DataFrame:
