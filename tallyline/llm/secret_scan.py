@@ -5,8 +5,8 @@ strings.  Every other run of 16 or more characters that secrets are made of is
 a candidate.  The network looks at it and at the characters around it: filters
 over five neighbouring characters, the strongest answer of each, and a linear
 unit.  It learns from the candidates of the corpus, those that the rules found
-being the positive ones; each of these is also shown without its surroundings,
-so that the string itself must tell.  On findings held back, the score is
+being the positive ones; each of these is also shown in the surroundings of an
+ordinary one, so that the string itself must tell.  On findings held back, the score is
 turned into a probability, and the threshold is the highest that still finds
 the wanted share of them.
 
@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from itertools import cycle
 
 import numpy as np
 import pyarrow as pa
@@ -109,7 +110,7 @@ class CharacterNetwork:
         return sigmoid(self.scale * self.score(codes) + self.shift)
 
 
-def fit_network(codes: np.ndarray, y: np.ndarray, *, filters: int = 16, epochs: int = 12, batch: int = 128,
+def fit_network(codes: np.ndarray, y: np.ndarray, *, filters: int = 16, epochs: int = 30, batch: int = 128,
                 rate: float = 0.01, seed: int = 0) -> CharacterNetwork:
     """Adam on the log loss; both classes weigh the same."""
     rng = np.random.default_rng(seed)
@@ -164,7 +165,9 @@ def learn(findings: list[dict], recall: float, least: int = 50) -> CharacterNetw
 
     def shown(rows):
         shown_rows = [(views(f["before"], f["text"], f["after"])[:1], f["ruled"]) for f in rows]
-        shown_rows += [(views("", f["text"], "")[:1], True) for f in rows if f["ruled"]]
+        ordinary = cycle([f for f in rows if not f["ruled"]])
+        shown_rows += [(views(o["before"], f["text"], o["after"])[:1], True)
+                       for f, o in zip([f for f in rows if f["ruled"]], ordinary, strict=False)]
         return np.concatenate([v for v, _ in shown_rows]), np.array([float(r) for _, r in shown_rows])
 
     net = fit_network(*shown(fit))

@@ -150,6 +150,6 @@ def test_secret_network_finds_strings_like_the_known_ones():
     assert learn(findings[:20], recall=0.98) is None
 
 
-@pytest.mark.parametrize("text", ["secret" * 1000, "a" * 100_000, "=" * 5000])
+@pytest.mark.parametrize("text", ["secret" * 1000, "g" * 100_000, "=" * 5000])
 def test_long_runs_take_little_time(text):
     assert rule_spans(text) == []
