@@ -22,10 +22,12 @@ def exact_decimal(amount: Column | str) -> Column:
     """The decimal value of an amount's shortest text, or null if it does not fit.
 
     ``cast(double as string)`` gives the JVM's decimal text of the double; the
-    text is then read as DECIMAL(38,18), which holds 20 integer digits.
+    text is then read as DECIMAL(38,18), which holds 20 integer digits.  An
+    amount whose digits go beyond the 18th decimal place does not fit either.
     """
     amount = F.col(amount) if isinstance(amount, str) else amount
-    return amount.cast("string").try_cast(EXACT_TYPE)
+    exact = amount.cast("string").try_cast(EXACT_TYPE)
+    return F.when(exact.cast("double") == amount, exact)
 
 
 def _format_decimal(dec: Column, negative: Column) -> Column:
@@ -61,7 +63,7 @@ def format_two_decimals(value) -> str:
     already on the driver, so printing them needs no Spark job.  A float is
     rounded from its shortest round-trip text, a Decimal exactly.
     """
-    from decimal import ROUND_HALF_UP, Decimal
+    from decimal import ROUND_HALF_UP, Context, Decimal
 
     if value is None:
         return "null"
@@ -72,5 +74,6 @@ def format_two_decimals(value) -> str:
     else:
         dec = Decimal(value)
         negative = dec < 0
-    rounded = abs(dec).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+    # The largest double has 309 digits before the point.
+    rounded = dec.copy_abs().quantize(Decimal("0.01"), rounding=ROUND_HALF_UP, context=Context(prec=400))
     return ("-" if negative else "") + f"{rounded:f}"

@@ -30,7 +30,7 @@ JAVA_DOUBLE_PATTERN = (
 )
 
 # Characters the JVM's String.trim removes from both ends: U+0000 to U+0020.
-_JVM_TRIM = r"^[\x00-\x20]+|[\x00-\x20]+$"
+_JVM_TRIM = "".join(map(chr, range(0x21)))
 
 RECORD_TYPE = "struct<id:string,amount:double,error:string>"
 
@@ -40,7 +40,7 @@ def jvm_trim(text: Column) -> Column:
 
     Spark's own ``trim`` removes spaces only; tabs and CR would stay.
     """
-    return F.regexp_replace(text, _JVM_TRIM, "")
+    return F.btrim(text, F.lit(_JVM_TRIM))
 
 
 def parse_record(line: Column | str) -> Column:

@@ -14,18 +14,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyline.functions.decode import decode_utf8
-from tallyline.functions.formatting import exact_decimal
-from tallyline.functions.records import parse_lines
 from tallyline.functions.text import split_words
 from tallyline.operators.messages import subscribed
-from tallyline.operators.ranking import cumulative_by_blocks
 from tallyline.session import materialize
-from tallyline.sources.tables import amount_messages, text_messages
+from tallyline.sources.tables import text_messages
 
 INTERVAL_SECONDS = 5  # the original trigger interval
-REPORT_SCHEMA = ("interval_start timestamp, interval_no bigint, messages bigint, repeated boolean, tokens bigint, "
-                 "distinct_words bigint, records bigint, max_amount double, min_amount double, sum_amount double, "
-                 "avg_amount double")
 
 
 def arrival_times(messages: DataFrame, topic: str = "test", block: int = 4096) -> DataFrame:
@@ -53,60 +47,21 @@ def _interval(ts):
 
 
 def word_totals_per_interval(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One report per 5-second interval, from the first arrival to the last.
+    """What the running word count reports anew in each 5-second interval, from the first arrival to the last.
 
-    Columns: ``interval_start``, ``interval_no`` (1-based), ``messages`` that
-    arrived in the interval (both topics), ``repeated`` (nothing arrived: the
-    previous report is published again), the cumulative word report size
-    (``tokens``, ``distinct_words``) and the cumulative amount summary
-    (``records``, ``max_amount``, ``min_amount``, ``sum_amount``,
-    ``avg_amount``).
+    One row per word that the interval's lines changed, with its total so far.
+    An interval in which nothing changed has one row with ``repeated`` true and
+    no word: the report before it was shown again.
     """
-    # Each topic's arrival intervals are computed once: the bounds, the
-    # per-interval measures and the message counts all read them.
-    text = materialize(arrival_times(text_messages(spark, tables_dir)).select(
-        _interval(F.col("arrival")).alias("iv"), "value"), "text-arrivals")
-    amount = materialize(arrival_times(amount_messages(spark, tables_dir)).select(
-        _interval(F.col("arrival")).alias("iv"), "value"), "amount-arrivals")
-
-    lines = text.where(F.col("value").isNotNull()).select("iv", decode_utf8("value").alias("line"))
-    words = lines.select("iv", F.explode(split_words("line")).alias("word"))
-    tokens = words.groupBy("iv").agg(F.count(F.lit(1)).alias("tokens"))
-    first_seen = words.groupBy("word").agg(F.min("iv").alias("iv")).groupBy("iv").agg(
-        F.count(F.lit(1)).alias("new_words"))
-    recs = parse_lines(amount.where(F.col("value").isNotNull()).select("iv", decode_utf8("value").alias("line")),
-                       "line", keep=["iv"])
-    summary = recs.groupBy("iv").agg(F.count("amount").alias("records"), F.max("amount").alias("max_amount"),
-                                     F.min("amount").alias("min_amount"),
-                                     F.sum(exact_decimal("amount")).alias("sum_exact"),
-                                     F.sum("amount").alias("sum_double"))
-    arrivals = text.select("iv").unionByName(amount.select("iv")).groupBy("iv").agg(
-        F.count(F.lit(1)).alias("messages"))
-    bounds = arrivals.agg(F.min("iv").alias("lo"), F.max("iv").alias("hi")).first()
-    if bounds.lo is None:
-        return spark.createDataFrame([], REPORT_SCHEMA)
-    lo, hi = int(bounds.lo), int(bounds.hi)
-    dense = spark.range(lo, hi + 1).select(F.col("id").alias("iv"))
-    per = (dense.join(arrivals, "iv", "left").join(tokens, "iv", "left").join(first_seen, "iv", "left")
-           .join(summary, "iv", "left"))
-    per = per.select("iv", *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in
-                             ("messages", "tokens", "new_words", "records")],
-                     "max_amount", "min_amount",
-                     F.coalesce("sum_exact", F.lit(0).cast("decimal(38,18)")).alias("sum_exact"),
-                     F.coalesce("sum_double", F.lit(0.0)).alias("sum_double"))
-    cum = cumulative_by_blocks(per, "iv", sums=["tokens", "new_words", "records", "sum_exact", "sum_double"],
-                               maxes=["max_amount"], mins=["min_amount"])
-    cnt = F.col("cum_records")
-    sum_amount = F.coalesce(F.col("cum_sum_exact").cast("double"), F.col("cum_sum_double"))
-    return cum.select(
-        F.timestamp_micros(F.col("iv") * F.lit(INTERVAL_SECONDS * 1_000_000)).alias("interval_start"),
-        (F.col("iv") - F.lit(lo) + F.lit(1)).cast("bigint").alias("interval_no"),
-        F.col("messages").cast("bigint").alias("messages"),
-        (F.col("messages") == 0).alias("repeated"),
-        F.col("cum_tokens").cast("bigint").alias("tokens"),
-        F.col("cum_new_words").cast("bigint").alias("distinct_words"),
-        cnt.cast("bigint").alias("records"),
-        F.col("cum_max_amount").alias("max_amount"), F.col("cum_min_amount").alias("min_amount"),
-        F.when(cnt > 0, sum_amount).otherwise(F.lit(0.0)).alias("sum_amount"),
-        F.when(cnt > 0, sum_amount / cnt).alias("avg_amount"),
-    )
+    arrived = arrival_times(text_messages(spark, tables_dir)).where("value is not null")
+    lines = arrived.select(_interval(F.col("arrival")).alias("iv"), decode_utf8("value").alias("line"))
+    counts = materialize(lines.select("iv", F.explode(split_words("line")).alias("word"))
+                         .groupBy("iv", "word").agg(F.count("*").alias("cnt")))
+    so_far = Window.partitionBy("word").orderBy("iv").rowsBetween(Window.unboundedPreceding, 0)
+    totals = counts.select("iv", "word", F.sum("cnt").over(so_far).alias("total"), F.lit(False).alias("repeated"))
+    bounds = counts.agg(F.min("iv"), F.max("iv")).first()
+    if bounds[0] is not None:
+        quiet = spark.range(bounds[0], bounds[1] + 1).withColumnRenamed("id", "iv").join(counts, "iv", "left_anti")
+        totals = totals.unionByName(quiet.withColumn("repeated", F.lit(True)), allowMissingColumns=True)
+    start = F.timestamp_micros(F.col("iv") * F.lit(INTERVAL_SECONDS * 1_000_000))
+    return totals.select(start.alias("interval_start"), "word", "total", "repeated")

@@ -10,7 +10,7 @@ from tallyline.functions.records import parse_lines
 from tallyline.functions.text import is_blank_line, split_words
 from tallyline.operators.messages import decode_messages, subscribed
 from tallyline.plans.oracle_sql import AMOUNT_FILE_RECORDS_CTE
-from tallyline.session import work_folder
+from tallyline.session import checkpoint_root
 from tallyline.sources.tables import amount_files, amount_messages, text_messages
 
 
@@ -68,8 +68,12 @@ def validate_amount_messages(messages: DataFrame, output_dir: str, topic: str =
 
 
 def amount_messages_validate(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Validate the amount topic; outputs go to ``output_dir`` (a new shared folder by default)."""
-    output_dir = output_dir or work_folder(spark, "amount-validate")
+    """Validate the amount topic; outputs go to ``output_dir``.
+
+    By default that is one folder under the shared checkpoint folder, whose
+    contents a rerun replaces.
+    """
+    output_dir = output_dir or f"{checkpoint_root(spark).rstrip('/')}/tallyline-amount-validate"
     return validate_amount_messages(amount_messages(spark, tables_dir), output_dir)
 
 

@@ -7,11 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyline.functions.decode import decode_utf8
 from tallyline.functions.text import contains_literal
 from tallyline.operators import words as W
-from tallyline.operators.messages import decode_messages
+from tallyline.operators.messages import decode_messages, subscribed
 from tallyline.operators.ranking import with_row_number
+from tallyline.session import materialize
+from tallyline.sinks.console import print_lines
 from tallyline.sources.tables import hash_snapshot, text_files, text_messages
+from tallyline.sources.text_files import read_line_files
 
 # Tokens in DuckDB: split at single spaces, trailing empty words dropped.
 FILE_WORDS_CTE = r"""
@@ -44,10 +48,15 @@ def tokenize(spark: SparkSession, tables_dir: str) -> DataFrame:
 TOKENIZE_SQL = "WITH " + FILE_WORDS_CTE + "\nSELECT path, line_no, pos, word FROM file_words"
 
 
-def text_file_line_filter(spark: SparkSession, tables_dir: str, needle: str = "Spark") -> DataFrame:
-    """Landed lines holding ``needle`` as a literal, case-sensitive substring."""
-    files = text_files(spark, tables_dir)
-    return files.where(contains_literal("line", needle)).select("path", "line_no", "line")
+def filter_text_folder(spark: SparkSession, folder: str, needle: str = "Spark", out=None) -> DataFrame:
+    """Print and return the lines (``path, line_no, line``) of the text files in ``folder`` that hold ``needle``.
+
+    The needle is a literal, case-sensitive substring.
+    """
+    matches = materialize(read_line_files(spark, folder).where(contains_literal("line", needle)).select(
+        "path", "line_no", "line"))
+    print_lines(matches, ["path", "line_no"], out)
+    return matches
 
 
 TEXT_FILE_LINE_FILTER_SQL = """
@@ -150,9 +159,12 @@ SELECT word, count(*) AS cnt FROM file_words GROUP BY word"""
 def distinct_word_count_approx(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
     """Estimated number of distinct words of the topic (HyperLogLog++, relative error ``rsd``).
 
-    Sketches are merged across tasks; no word list is shuffled or kept.
+    Sketches are merged across tasks; no word list is shuffled or kept.  Copies
+    of a message add no new word, so they are not removed first.
     """
-    words = W.tokenize(_topic_lines(spark, tables_dir), with_pos=False)
+    lines = subscribed(text_messages(spark, tables_dir)).where("value is not null").select(
+        decode_utf8("value").alias("line"))
+    words = W.tokenize(lines, with_pos=False)
     return words.agg(F.approx_count_distinct("word", rsd).cast("double").alias("distinct_words"))
 
 
@@ -181,3 +193,37 @@ RANKED_FILE_TOTALS_SQL = "WITH " + FILE_WORDS_CTE + """,
 totals AS (SELECT word, count(*) AS cnt FROM file_words GROUP BY word)
 SELECT row_number() OVER (ORDER BY cnt DESC, word) AS rank, word, cnt, '(' || word || ',' || cnt || ')' AS line
 FROM totals"""
+
+
+def trending_words_per_hour(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """The ``k`` words of the topic whose count rose most from each hour to the next, by producer time.
+
+    Ties go to the word first in code point order; words that did not rise are left out.
+    """
+    lines = subscribed(text_messages(spark, tables_dir)).where("value is not null").select(
+        "partition", "offset", F.date_trunc("hour", "timestamp").alias("hour"), decode_utf8("value").alias("line"))
+    lines = lines.distinct()
+    counts = W.tokenize(lines, keep=["hour"], with_pos=False).groupBy("hour", "word").agg(F.count("*").alias("cnt"))
+    # Each count stands for its own hour and, negatively, for the next one.
+    after = F.col("hour") + F.expr("interval 1 hour")
+    steps = counts.select("hour", "word", "cnt", F.lit(0).cast("bigint").alias("prev_cnt")).unionAll(
+        counts.select(after, "word", F.lit(0).cast("bigint"), "cnt"))
+    rises = steps.groupBy("hour", "word").agg(F.sum("cnt").alias("cnt"), F.sum("prev_cnt").alias("prev_cnt"))
+    rises = rises.withColumn("rise", F.col("cnt") - F.col("prev_cnt")).where("rise > 0")
+    order = Window.partitionBy("hour").orderBy(F.col("rise").desc(), "word")
+    return rises.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
+        "hour", "rank", "word", "cnt", "prev_cnt", "rise")
+
+
+def word_hash_audit(spark: SparkSession, tables_dir: str, hash_key: str = "words:count") -> DataFrame:
+    """Compare the totals stored under ``hash_key`` with a recount of the topic, word by word.
+
+    ``status`` is ``missing`` (not stored), ``extra`` (stored but never seen), ``equal`` or ``differs``.
+    """
+    stored = hash_snapshot(spark, tables_dir).where(F.col("key") == hash_key).select(
+        F.col("field").alias("word"), F.col("value").alias("stored"), F.lit(True).alias("kept"))
+    both = stored.join(_topic_totals(spark, tables_dir), "word", "full")
+    status = (F.when(F.col("kept").isNull(), "missing").when(F.col("cnt").isNull(), "extra")
+              .when(F.col("stored") == F.col("cnt").cast("string"), "equal").otherwise("differs"))
+    return both.select("word", "stored", F.coalesce("cnt", F.lit(0)).alias("counted"), status.alias("status"))
+

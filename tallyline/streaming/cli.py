@@ -12,7 +12,9 @@ Jobs:
 * ``socket-amount-summary-console`` / ``kafka-amount-summary-publish``:
   running summary and top five printed (and published as four lists);
 * ``files-word-count-hash`` / ``files-amount-summary-publish``: the same jobs
-  over a folder of landed text files, one file per batch.
+  over a folder of landed text files, one file per batch;
+* ``text-folder-filter``: once over a folder of text files, printing the lines
+  that hold a literal string.
 
 Stores are Redis (``--store redis``) or a Parquet folder (``--store
 table:<folder>``).  The checkpoint folder defaults to a folder named after the
@@ -24,6 +26,7 @@ from __future__ import annotations
 import argparse
 import logging
 
+from tallyline.plans.words import filter_text_folder
 from tallyline.session import build_session, checkpoint_root
 from tallyline.sinks.stores import RedisHashStore, RedisListStore, TableHashStore, TableListStore
 from tallyline.sources import streams
@@ -34,7 +37,7 @@ from tallyline.streaming.word_count import start_word_count_console, start_word_
 
 JOBS = ["socket-word-count-console", "kafka-word-count-console", "socket-word-count-hash", "kafka-word-count-hash",
         "socket-amount-summary-console", "kafka-amount-summary-publish", "files-word-count-hash",
-        "files-amount-summary-publish"]
+        "files-amount-summary-publish", "text-folder-filter"]
 
 
 def parse_args(argv=None):
@@ -53,7 +56,9 @@ def parse_args(argv=None):
     p.add_argument("--redis-host", default="localhost")
     p.add_argument("--redis-port", type=int, default=6379)
     p.add_argument("--quarantine")
-    p.add_argument("--master", default=None)
+    p.add_argument("--master", help="only without spark-submit, for instance local[*]")
+    p.add_argument("--state-partitions", type=int, help="partitions of a new query's state")
+    p.add_argument("--needle", default="Spark", help="what the lines of text-folder-filter must hold")
     return p.parse_args(argv)
 
 
@@ -67,7 +72,10 @@ def _stores(args):
 def main(argv=None):
     args = parse_args(argv)
     logging.basicConfig(level=logging.INFO)
-    spark = build_session(args.master or "local[*]", app_name=args.job)
+    spark = build_session(args.master, app_name=args.job)
+    if args.job == "text-folder-filter":
+        filter_text_folder(spark, args.folder, args.needle)
+        return
     checkpoint = args.checkpoint or f"{checkpoint_root(spark).rstrip('/')}/{args.job}"
     hash_store, list_store = _stores(args)
     if args.job.startswith("kafka"):
@@ -79,10 +87,12 @@ def main(argv=None):
         lines = streams.landed_lines(spark, args.folder)
     name = args.job.replace("-", "_")
     if args.job.endswith("word-count-console"):
-        query = start_word_count_console(lines, checkpoint, name, args.trigger)
+        query = start_word_count_console(lines, checkpoint, name, args.trigger,
+                                         state_partitions=args.state_partitions)
     elif args.job.endswith("word-count-hash"):
         pair_log = args.store[len("table:"):] + "/pairs" if args.store.startswith("table:") else None
-        query = start_word_count_hash(lines, checkpoint, hash_store, args.hash_key, args.trigger, pair_log=pair_log)
+        query = start_word_count_hash(lines, checkpoint, hash_store, args.hash_key, args.trigger, pair_log=pair_log,
+                                      state_partitions=args.state_partitions)
     else:
         if args.job.startswith("kafka"):
             arrival, arrival_type, prepare = ["partition", "offset"], "struct<partition:int,offset:bigint>", None
@@ -92,16 +102,17 @@ def main(argv=None):
             def prepare(batch):
                 return with_arrival(batch.select("value", "_metadata"), args.folder)
         else:
-            # A socket carries no position; lines are ranked by arrival inside the batch only.
+            # A socket carries no position: earlier batches come first, then the order inside the batch.
             from pyspark.sql import functions as F
-            arrival, arrival_type = ["seq"], "struct<seq:bigint>"
+            arrival, arrival_type = ["batch", "seq"], "struct<batch:bigint,seq:bigint>"
 
             def prepare(batch):
                 return batch.withColumn("seq", F.monotonically_increasing_id())
         snaps = SummarySnapshots(checkpoint + "-snapshots", arrival_type)
         publish_lists = list_store if args.job.endswith("publish") else None
         query = start_amount_summary(lines, checkpoint, snaps, arrival, job_name=name, trigger=args.trigger,
-                                     list_store=publish_lists, quarantine=args.quarantine, prepare=prepare)
+                                     list_store=publish_lists, quarantine=args.quarantine, prepare=prepare,
+                                     state_partitions=args.state_partitions)
     query.awaitTermination()
 
 

@@ -113,3 +113,10 @@ def test_decode_utf8_replaces_ill_formed_subparts(spark):
     df = spark.createDataFrame([(bytearray(s),) for s in samples], "v binary")
     got = [r.s for r in df.select(decode_utf8("v").alias("s")).collect()]
     assert got == [s.decode("utf-8", errors="replace") for s in samples]
+
+
+def test_ids_keep_their_inner_space_before_a_line_separator(spark):
+    from tallyline.functions.records import parse_record
+    ids = ["id \u0085", "id \u2028", "id \u2029"]
+    lines = spark.createDataFrame([(f"\t {i} \r,1",) for i in ids], "line string")
+    assert [r[0] for r in lines.select(parse_record("line")["id"]).collect()] == ids

@@ -22,7 +22,6 @@ ORACLES = {
                                          amounts.AMOUNT_SUMMARY_RESUME_FROM_LISTS_SQL),
     "record_parse": (messages.record_parse, messages.RECORD_PARSE_SQL),
     "tokenize": (words.tokenize, words.TOKENIZE_SQL),
-    "text_file_line_filter": (words.text_file_line_filter, words.TEXT_FILE_LINE_FILTER_SQL),
     "word_count_per_batch": (words.word_count_per_batch, words.WORD_COUNT_PER_BATCH_SQL),
     "word_count_running": (words.word_count_running, words.WORD_COUNT_RUNNING_SQL),
     "word_report": (words.word_report, words.WORD_REPORT_SQL),
@@ -218,22 +217,68 @@ def test_amount_messages_validate_writes_and_reruns(spark, tables, scratch):
     assert spark.read.parquet(f"{out}/quarantine").count() == sum(v for (p, s), v in first.items() if s != "valid")
 
 
+def test_amount_messages_validate_replaces_its_default_outputs(spark, tables):
+    from tallyline.session import checkpoint_root
+    expected = messages.amount_messages_validate(spark, tables).agg({"cnt": "sum"}).first()[0]
+    messages.amount_messages_validate(spark, tables)
+    folder = f"{checkpoint_root(spark)}/tallyline-amount-validate"
+    assert spark.read.parquet(f"{folder}/records").count() + spark.read.parquet(f"{folder}/quarantine").count() == expected
+
+
+def test_text_folder_filter_prints_what_it_returns(spark, tables, scratch):
+    import io
+
+    import duckdb
+    from tallyline.sources.tables import read_table
+    from tallyline.sources.text_files import write_line_files
+    write_line_files(read_table(spark, tables, "text_files"), f"{scratch}/texts")
+    out = io.StringIO()
+    found = words.filter_text_folder(spark, f"{scratch}/texts", "Spark", out).orderBy("path", "line_no").collect()
+    assert out.getvalue() == "".join(r.line + "\n" for r in found)
+    sql = words.TEXT_FILE_LINE_FILTER_SQL.replace("FROM text_files", f"FROM '{tables}/text_files.parquet'")
+    assert sorted(map(tuple, found)) == sorted(duckdb.sql(sql).fetchall())
+
+
 def test_word_totals_per_interval(spark, tables):
-    from datetime import timedelta
+    from collections import Counter
 
     from tallyline.plans.intervals import word_totals_per_interval
-    rows = word_totals_per_interval(spark, tables).orderBy("interval_no").collect()
-    assert [r.interval_no for r in rows] == list(range(1, len(rows) + 1))
-    assert all(b.interval_start - a.interval_start == timedelta(seconds=5) for a, b in zip(rows, rows[1:]))
-    for a, b in zip(rows, rows[1:]):
-        assert b.tokens >= a.tokens and b.records >= a.records and b.distinct_words >= a.distinct_words
-        if b.repeated:
-            assert (b.tokens, b.records, b.distinct_words, b.max_amount) == (a.tokens, a.records,
-                                                                               a.distinct_words, a.max_amount)
-    counts = R.word_counts(R.decoded_messages(tables, "text_messages").values())
-    recs = R.message_records(tables)
-    last = rows[-1]
-    assert (last.tokens, last.distinct_words, last.records) == (sum(counts.values()), len(counts), len(recs))
-    distinct = sum(len({(r["partition"], r["offset"]) for r in R.table(tables, name) if r["topic"] == "test"})
-                   for name in ("text_messages", "amount_messages"))
-    assert sum(r.messages for r in rows) == distinct
+    latest, arrived = {}, defaultdict(Counter)
+    decoded = R.decoded_messages(tables, "text_messages")
+    times = {(r["partition"], r["offset"]): r["timestamp"] for r in R.table(tables, "text_messages") if r["topic"] == "test"}
+    for key in sorted(times):
+        latest[key[0]] = max(latest.get(key[0], times[key]), times[key])
+        if key in decoded:
+            arrived[int(latest[key[0]].timestamp() // 5)].update(R.word_counts([decoded[key]]))
+    expected, totals = [], Counter()
+    busy = [interval for interval, counts in arrived.items() if counts]
+    for interval in range(min(busy), max(busy) + 1):
+        totals.update(arrived.get(interval, {}))
+        changed = arrived.get(interval) or {None: 0}
+        expected += [(interval, w, totals[w] if w is not None else None, w is None) for w in changed]
+    rows = word_totals_per_interval(spark, tables).selectExpr("unix_seconds(interval_start) div 5", "word", "total", "repeated")
+    assert Counter(map(tuple, rows.collect())) == Counter(expected)
+
+
+def test_trending_words_and_hash_audit(spark, tables):
+    from collections import Counter
+    decoded = R.decoded_messages(tables, "text_messages")
+    hours = {(r["partition"], r["offset"]): int(r["timestamp"].timestamp() // 3600)
+             for r in R.table(tables, "text_messages") if r["topic"] == "test"}
+    counts = defaultdict(Counter)
+    for key, line in decoded.items():
+        counts[hours[key]].update(R.word_counts([line]))
+    expected = []
+    for hour, now in counts.items():
+        before = counts.get(hour - 1, {})
+        rises = sorted((before.get(w, 0) - n, w, n, before.get(w, 0)) for w, n in now.items() if n > before.get(w, 0))
+        expected += [(hour, k, w, n, b, -r) for k, (r, w, n, b) in enumerate(rises[:5], 1)]
+    found = words.trending_words_per_hour(spark, tables).selectExpr("unix_seconds(hour) div 3600", "rank", "word", "cnt",
+                                                                    "prev_cnt", "rise")
+    assert sorted(map(tuple, found.collect())) == sorted(expected)
+
+    total = R.word_counts(decoded.values())
+    stored = {r["field"]: r["value"] for r in R.table(tables, "hash_snapshot") if r["key"] == "words:count"}
+    audit = {r.word: (r.stored, r.counted, r.status) for r in words.word_hash_audit(spark, tables).collect()}
+    assert audit == {w: (stored.get(w), total.get(w, 0), "missing" if w not in stored else "extra" if w not in total else
+                         "equal" if stored[w] == str(total[w]) else "differs") for w in {*stored, *total}}

@@ -137,3 +137,23 @@ def test_driver_side_report_matches_the_spark_report(spark, amounts):
     lines, lists = state_lines(partial.first(), top.orderBy("rank").collect())
     assert lines == spark_lines
     assert sorted(lists) == spark_lists
+
+
+def test_amounts_beyond_the_exact_range_are_summed(spark):
+    from tallyline.operators.summary import summarize
+    for amounts in ([1e25, 1.5], [9e19, 9e19], [1e-20], [1e-20, 1.0]):
+        row = summarize(spark.createDataFrame([(a,) for a in amounts], "amount double")).first()
+        assert row.sum_amount == sum(amounts) and row.avg_amount == sum(amounts) / len(amounts)
+
+
+def test_a_large_stored_sum_is_continued(spark):
+    from tallyline.operators.summary import finish
+    from tallyline.sources.snapshots import summary_from_lists
+    values = ["1e21", "1.00", "1000000000000000000000.00", "2"]
+    lists = spark.createDataFrame([("poc:agg:value", k, v) for k, v in enumerate(values)], "key string, pos int, value string")
+    assert finish(summary_from_lists(lists)).first().sum_amount == 1e21
+
+
+def test_huge_amounts_are_printed():
+    from tallyline.functions.formatting import format_two_decimals
+    assert format_two_decimals(1e30) == "1" + "0" * 30 + ".00"
