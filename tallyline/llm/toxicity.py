@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -62,7 +63,7 @@ class Chain:
         return out
 
 
-def fit_chain(rows: list[set[str]], labels: np.ndarray, categories: list[str], *, folds: int = 3,
+def fit_chain(rows: Sequence[Collection[str]], labels: np.ndarray, categories: list[str], *, folds: int = 3,
               max_features: int = 400, min_texts: int = 4) -> Chain:
     """Fit one link per column of ``labels`` (0/1), in the order of ``categories``.
 
@@ -132,9 +133,15 @@ def document_toxicity(spark: SparkSession, tables_dir: str, sample_rows: int = 6
 
     described = map_arrow(sample.select("doc_id", "text", F.col("toxic").cast("double")), describe,
                           "doc_id bigint, features array<string>, toxic double")
-    rows = sorted(described.collect(), key=lambda r: r["doc_id"])
-    found, flags = [set(r["features"]) for r in rows], np.array([r["toxic"] for r in rows], dtype=float)
-    finer = [flags * np.array([not f.isdisjoint(words) for f in found], dtype=float)
-             for words in CATEGORY_WORDS.values()]
+    # As Arrow data, and each different feature held once: the sample's words are many, but they repeat.
+    sampled = described.toArrow().combine_chunks().sort_by("doc_id")
+    lists = pa.concat_arrays(sampled["features"].chunks or [pa.array([], pa.list_(pa.string()))])
+    coded = lists.flatten().dictionary_encode()
+    names, codes = coded.dictionary.to_pylist(), coded.indices.to_numpy()
+    ends = np.cumsum(lists.value_lengths().to_numpy(zero_copy_only=False), dtype=np.int64)
+    found = [[names[c] for c in part] for part in np.split(codes, ends[:-1])] if len(ends) else []
+    flags = np.array(sampled["toxic"].to_pylist(), dtype=float)
+    finer = [flags * np.array([not known.isdisjoint(f) for f in found], dtype=float)
+             for known in map(set, CATEGORY_WORDS.values())]
     chain = fit_chain(found, np.column_stack([*finer, flags]), [*CATEGORY_WORDS, "any"])
     return score_toxicity(documents, chain)
