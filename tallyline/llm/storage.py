@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.session import ship_with_tasks, work_folder
@@ -12,6 +14,21 @@ from tallyline.session import ship_with_tasks, work_folder
 BATCH_BYTES = 4_000_000
 
 
+@contextmanager
+def small_batches(spark: SparkSession, most_bytes: int = BATCH_BYTES) -> Iterator[None]:
+    """Jobs that start inside exchange texts with Python in batches of about ``most_bytes``."""
+    key = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, str(most_bytes))
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` to a new Parquet folder under the shared checkpoint folder and read it back.
 
@@ -19,7 +36,8 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     size of the table, so that it broadcasts small ones and shuffles large ones.
     """
     path = work_folder(df.sparkSession, purpose)
-    df.write.parquet(path)
+    with small_batches(df.sparkSession):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -51,6 +69,7 @@ def map_arrow(df: DataFrame, function, schema: str, most_bytes: int = BATCH_BYTE
             rows = max(1, int(batch.num_rows * most_bytes / max(most_bytes, batch.nbytes)))
             for k in range(0, batch.num_rows, rows):
                 yield batch.slice(k, rows)
+        pa.default_memory_pool().release_unused()  # the worker lives on after the task
 
     return df.mapInArrow(lambda batches: function(sliced(batches)), schema)
 

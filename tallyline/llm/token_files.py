@@ -29,7 +29,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyline.llm.storage import map_arrow, stored
+from tallyline.llm.storage import map_arrow, small_batches, stored
 from tallyline.llm.tokenizing import TextEncoder
 from tallyline.session import work_folder
 from tallyline.sources.tables import read_table
@@ -100,7 +100,8 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer_file: str, en
     dtype = id_width(tokenizer_file)
     encoded = stored(encode_documents(documents, tokenizer_file, end_id), "ids")
     # One number per vocabulary entry at most, so the code table fits the driver and every task.
-    counts = sorted(count_ids(encoded, dtype).collect(), key=lambda r: (-r["n"], r["id"]))
+    with small_batches(documents.sparkSession):
+        counts = sorted(count_ids(encoded, dtype).collect(), key=lambda r: (-r["n"], r["id"]))
     by_rank = [r["id"] for r in counts]
     ranks = np.zeros(max(by_rank, default=0) + 1, np.uint32)
     ranks[by_rank] = np.arange(len(by_rank))
@@ -130,8 +131,10 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer_file: str, en
             yield block()
 
     ordered = encoded.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "ids")
-    map_arrow(ordered, write, "part int, start bigint, doc_ids array<bigint>, sizes array<bigint>, "
-                              "control binary, data binary").write.parquet(f"{folder}/blocks")
+    blocks = map_arrow(ordered, write, "part int, start bigint, doc_ids array<bigint>, sizes array<bigint>, "
+                                       "control binary, data binary")
+    with small_batches(spark):
+        blocks.write.parquet(f"{folder}/blocks")
 
 
 BLOCK_SCHEMA = pa.schema([("part", pa.int32()), ("start", pa.int64()), ("doc_ids", pa.list_(pa.int64())),
