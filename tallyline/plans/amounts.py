@@ -145,7 +145,7 @@ SELECT r.path, r.rank, r.id, r.amount, p.max_amount, p.min_amount, p.sum_amount,
 FROM ranked r JOIN per_file p USING (path) WHERE r.rank <= 5"""
 
 
-def _merge_partial_struct(a: Column, b: Column) -> Column:
+def merge_partial_struct(a: Column, b: Column) -> Column:
     return F.struct(
         F.greatest(a["max_amount"], b["max_amount"]).alias("max_amount"),
         F.least(a["min_amount"], b["min_amount"]).alias("min_amount"),
@@ -167,7 +167,7 @@ def amount_summary_running(spark: SparkSession, tables_dir: str) -> DataFrame:
     numbered = with_row_number(per_file, [F.col("modified_at").asc(), F.col("path").asc()], "batch_no")
     items = numbered.select((F.col("batch_no") - 1).alias("seq"),
                             F.struct(*S.PARTIAL_COLUMNS).alias("value"))
-    running = prefix_merge(items, "seq", "value", _merge_partial_struct)
+    running = prefix_merge(items, "seq", "value", merge_partial_struct)
     out = numbered.select("path", "batch_no", (F.col("batch_no") - 1).alias("seq")).join(running, "seq")
     return out.select("path", "batch_no", *[F.col("prefix")[c].alias(c) for c in S.PARTIAL_COLUMNS]).select(
         "path", "batch_no", *S.finish_columns())
@@ -195,7 +195,7 @@ def _top_entry(amount: Column, batch_no: Column, line_no: Column, ident: Column)
                     line_no.alias("line_no"), ident.alias("id"))
 
 
-def _merge_top(k: int):
+def merge_top(k: int):
     def merge(a: Column, b: Column) -> Column:
         return F.slice(F.array_sort(F.concat(a, b)), 1, k)
     return merge
@@ -217,7 +217,7 @@ def top_records_running(spark: SparkSession, tables_dir: str, k: int = TOP_K) ->
     items = order.join(lists, "path", "left").select(
         (F.col("batch_no") - 1).alias("seq"),
         F.coalesce(F.array_sort("entries"), F.array().cast(lists.schema["entries"].dataType)).alias("value"))
-    running = prefix_merge(items, "seq", "value", _merge_top(k))
+    running = prefix_merge(items, "seq", "value", merge_top(k))
     out = order.select("path", (F.col("batch_no") - 1).alias("seq")).join(running, "seq")
     exploded = out.select("path", F.posexplode("prefix").alias("pos", "e"))
     return exploded.select("path", (F.col("pos") + 1).cast("int").alias("rank"), F.col("e.id").alias("id"),

@@ -15,9 +15,13 @@ from pyspark.sql import functions as F
 
 from tallyline.functions.decode import decode_utf8
 from tallyline.functions.text import split_words
+from tallyline.functions.records import parse_lines
+from tallyline.operators import summary as S
 from tallyline.operators.messages import subscribed
+from tallyline.operators.ranking import prefix_merge, with_row_number
+from tallyline.plans.amounts import merge_partial_struct, merge_top
 from tallyline.session import materialize
-from tallyline.sources.tables import text_messages
+from tallyline.sources.tables import amount_messages, text_messages
 
 INTERVAL_SECONDS = 5  # the original trigger interval
 
@@ -65,3 +69,35 @@ def word_totals_per_interval(spark: SparkSession, tables_dir: str) -> DataFrame:
         totals = totals.unionByName(quiet.withColumn("repeated", F.lit(True)), allowMissingColumns=True)
     start = F.timestamp_micros(F.col("iv") * F.lit(INTERVAL_SECONDS * 1_000_000))
     return totals.select(start.alias("interval_start"), "word", "total", "repeated")
+
+
+def amount_reports_per_interval(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """The running amount summary and top ``k`` as shown at the end of each 5-second interval with arrivals.
+
+    ``repeats`` counts the quiet intervals after it, which show the same report again.
+    """
+    arrived = arrival_times(amount_messages(spark, tables_dir)).select(
+        _interval(F.col("arrival")).alias("iv"), "partition", "offset", decode_utf8("value").alias("line"))
+    records = materialize(parse_lines(arrived, "line", keep=["iv", "partition", "offset"]).drop("error"))
+    entry = F.struct((-F.col("amount")).alias("neg_amount"), "iv", "partition", "offset", "id")
+    tops = S.top_per_group(records, ["iv"], k, ["partition", "offset"]).groupBy("iv").agg(
+        F.collect_list(entry).alias("top"))
+    none = F.array().cast(tops.schema["top"].dataType)
+    own = S.partial_summary(records, ["iv"]).join(tops, "iv", "left").select(
+        "iv", F.struct(F.struct(*S.PARTIAL_COLUMNS).alias("summary"),
+                       F.coalesce(F.array_sort("top"), none).alias("top")).alias("value"))
+    numbered = with_row_number(own, [F.col("iv").asc()], "seq").withColumn("seq", F.col("seq") - 1)
+
+    def merge(a, b):
+        return F.struct(merge_partial_struct(a["summary"], b["summary"]).alias("summary"),
+                        merge_top(k)(a["top"], b["top"]).alias("top"))
+
+    following = numbered.select((F.col("seq") - 1).alias("seq"), F.col("iv").alias("next_iv"))
+    reports = numbered.select("seq", "iv").join(prefix_merge(numbered, "seq", "value", merge), "seq").join(
+        following, "seq", "left")
+    rows = reports.select("iv", F.coalesce(F.col("next_iv") - F.col("iv") - 1, F.lit(0)).alias("repeats"),
+                          "prefix.summary.*", F.posexplode("prefix.top").alias("pos", "entry"))
+    return rows.select(
+        F.timestamp_micros(F.col("iv") * F.lit(INTERVAL_SECONDS * 1_000_000)).alias("interval_start"),
+        (F.col("pos") + 1).cast("int").alias("rank"), F.col("entry.id").alias("id"),
+        (-F.col("entry.neg_amount")).alias("amount"), *S.finish_columns(), "repeats")

@@ -13,12 +13,14 @@ Jobs:
   running summary and top five printed (and published as four lists);
 * ``files-word-count-hash`` / ``files-amount-summary-publish``: the same jobs
   over a folder of landed text files, one file per batch;
+* ``kafka-topic-archive``: every message, unchanged, to a Parquet table by day in ``--folder``;
 * ``text-folder-filter``: once over a folder of text files, printing the lines
   that hold a literal string.
 
 Stores are Redis (``--store redis``) or a Parquet folder (``--store
 table:<folder>``).  The checkpoint folder defaults to a folder named after the
-job under ``spark.checkpoint.dir``.
+job under ``spark.checkpoint.dir``.  With ``--resume`` a hash or publish job first
+takes over the totals or lists in its store; without it, it starts from zero.
 """
 
 from __future__ import annotations
@@ -26,18 +28,21 @@ from __future__ import annotations
 import argparse
 import logging
 
+from tallyline.operators.words import totals_from_hash
 from tallyline.plans.words import filter_text_folder
 from tallyline.session import build_session, checkpoint_root
 from tallyline.sinks.stores import RedisHashStore, RedisListStore, TableHashStore, TableListStore
 from tallyline.sources import streams
+from tallyline.sources.snapshots import SUMMARY_LIST_KEYS, as_first_seen
 from tallyline.sources.text_files import ARRIVAL_TYPE, with_arrival
-from tallyline.streaming.amount_summary import SummarySnapshots, start_amount_summary
+from tallyline.streaming.amount_summary import SummarySnapshots, start_amount_summary, state_from_lists
 from tallyline.streaming.common import DEFAULT_TRIGGER, message_lines
+from tallyline.streaming.topic_archive import start_topic_archive
 from tallyline.streaming.word_count import start_word_count_console, start_word_count_hash
 
 JOBS = ["socket-word-count-console", "kafka-word-count-console", "socket-word-count-hash", "kafka-word-count-hash",
         "socket-amount-summary-console", "kafka-amount-summary-publish", "files-word-count-hash",
-        "files-amount-summary-publish", "text-folder-filter"]
+        "files-amount-summary-publish", "kafka-topic-archive", "text-folder-filter"]
 
 
 def parse_args(argv=None):
@@ -48,7 +53,8 @@ def parse_args(argv=None):
     p.add_argument("--starting-offsets", default="latest")
     p.add_argument("--socket-host", default="localhost")
     p.add_argument("--socket-port", type=int, default=9999)
-    p.add_argument("--folder", help="landed text files (files-* jobs)")
+    p.add_argument("--folder", help="landed text files (files-* jobs), or the archive")
+    p.add_argument("--resume", action="store_true", help="at the first start, take over what the store holds")
     p.add_argument("--hash-key", default="words:count")
     p.add_argument("--trigger", default=DEFAULT_TRIGGER)
     p.add_argument("--checkpoint")
@@ -80,6 +86,9 @@ def main(argv=None):
     hash_store, list_store = _stores(args)
     if args.job.startswith("kafka"):
         messages = streams.kafka_messages(spark, args.broker, args.topic, args.starting_offsets)
+        if args.job == "kafka-topic-archive":
+            start_topic_archive(messages, args.folder, checkpoint, args.topic, args.trigger, dedupe=False).awaitTermination()
+            return
         lines = message_lines(messages, args.topic, dedupe=False)
     elif args.job.startswith("socket"):
         lines = streams.socket_lines(spark, args.socket_host, args.socket_port)
@@ -91,8 +100,12 @@ def main(argv=None):
                                          state_partitions=args.state_partitions)
     elif args.job.endswith("word-count-hash"):
         pair_log = args.store[len("table:"):] + "/pairs" if args.store.startswith("table:") else None
+        initial = None
+        if args.resume:
+            stored = as_first_seen(hash_store.read(spark, args.hash_key), checkpoint + "-initial")
+            initial = totals_from_hash(stored, args.hash_key)
         query = start_word_count_hash(lines, checkpoint, hash_store, args.hash_key, args.trigger, pair_log=pair_log,
-                                      state_partitions=args.state_partitions)
+                                      initial_totals=initial, state_partitions=args.state_partitions)
     else:
         if args.job.startswith("kafka"):
             arrival, arrival_type, prepare = ["partition", "offset"], "struct<partition:int,offset:bigint>", None
@@ -108,7 +121,11 @@ def main(argv=None):
 
             def prepare(batch):
                 return batch.withColumn("seq", F.monotonically_increasing_id())
-        snaps = SummarySnapshots(checkpoint + "-snapshots", arrival_type)
+        initial = (None, None)
+        if args.resume:
+            stored = as_first_seen(list_store.read(spark, SUMMARY_LIST_KEYS), checkpoint + "-initial")
+            initial = state_from_lists(stored, arrival, arrival_type)
+        snaps = SummarySnapshots(checkpoint + "-snapshots", arrival_type, *initial)
         publish_lists = list_store if args.job.endswith("publish") else None
         query = start_amount_summary(lines, checkpoint, snaps, arrival, job_name=name, trigger=args.trigger,
                                      list_store=publish_lists, quarantine=args.quarantine, prepare=prepare,
