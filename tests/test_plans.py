@@ -260,6 +260,26 @@ def test_word_totals_per_interval(spark, tables):
     assert Counter(map(tuple, rows.collect())) == Counter(expected)
 
 
+def test_amount_reports_per_interval(spark, tables):
+    from tallyline.plans.intervals import amount_reports_per_interval
+    latest, records = {}, defaultdict(list)
+    times = {(r["partition"], r["offset"]): r["timestamp"] for r in R.table(tables, "amount_messages") if r["topic"] == "test"}
+    valid = {(p, o): (i, a) for p, o, i, a in R.message_records(tables)}
+    for key in sorted(times):
+        latest[key[0]] = max(latest.get(key[0], times[key]), times[key])
+        records[int(latest[key[0]].timestamp() // 5)] += [(-valid[key][1], *key, valid[key][0])] if key in valid else []
+    expected, top, amounts_so_far, busy = {}, [], [], sorted(records)
+    for interval, following in zip(busy, [*busy[1:], busy[-1] + 1]):
+        top = sorted(top + [(r[0], interval, *r[1:]) for r in records[interval]])[:5]
+        amounts_so_far += [-r[0] for r in records[interval]]
+        for rank, r in enumerate(top, 1):
+            expected[interval, rank] = (r[-1], -r[0], max(amounts_so_far), min(amounts_so_far), len(amounts_so_far),
+                                        pytest.approx(sum(amounts_so_far)), following - interval - 1)
+    rows = amount_reports_per_interval(spark, tables).selectExpr(
+        "unix_seconds(interval_start) div 5", "rank", "id", "amount", "max_amount", "min_amount", "cnt", "sum_amount", "repeats")
+    assert {(r[0], r[1]): tuple(r[2:]) for r in rows.collect()} == expected
+
+
 def test_trending_words_and_hash_audit(spark, tables):
     from collections import Counter
     decoded = R.decoded_messages(tables, "text_messages")
