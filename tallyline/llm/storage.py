@@ -74,12 +74,13 @@ def map_arrow(df: DataFrame, function, schema: str, most_bytes: int = BATCH_BYTE
     return df.mapInArrow(lambda batches: function(sliced(batches)), schema)
 
 
-def labelled_sample(documents: DataFrame, labels: DataFrame, columns: Sequence[str], rows: int) -> DataFrame:
+def labelled_sample(documents: DataFrame, labels: DataFrame, columns: Sequence[str], rows: int,
+                    nullable: Sequence[str] = ()) -> DataFrame:
     """At most ``rows`` documents that have all ``columns`` in ``labels``, chosen by a hash of their id.
 
-    Returns ``doc_id, text`` and the label columns.  The chosen ids are
+    Returns ``doc_id, text``, these and the ``nullable`` label columns.  The chosen ids are
     bounded by ``rows`` and joined to the documents by broadcast.
     """
-    chosen = (labels.select("doc_id", *columns).dropna().dropDuplicates(["doc_id"])
+    chosen = (labels.select("doc_id", *columns, *nullable).dropna(subset=["doc_id", *columns]).dropDuplicates(["doc_id"])
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows))
     return documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")

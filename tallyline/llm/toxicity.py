@@ -1,14 +1,15 @@
 """Toxicity by a classifier chain.
 
-The categories are predicted one after another.  Each link is a linear model
-over the words of a text and over the probabilities that the earlier links
-gave; for training, these come from models that did not see the row
-(out-of-fold predictions), so that a link learns how far to trust them.
+The categories are flags of the labels, predicted one after another; the last
+one decides.  Each link is a linear model over the words of a text and over the
+probabilities that the earlier links gave; for training, these come from models
+that did not see the row (out-of-fold predictions), so that a link learns how
+far to trust them.
 
 Texts: a word is a run of letters in lower case; its features are the word
-itself and its first five letters, which catches inflected forms.  A
-feature counts once per text.  Null and empty texts have no features and get
-the base rates.  Without labelled rows, every probability is 0.
+itself and its first five letters, which catches inflected forms.  Marks
+repeated in a row, such as ``!!``, are features too.  A feature counts once per
+text.  Null and empty texts have no features and get the base rates.  Without labelled rows, every probability is 0.
 """
 
 from __future__ import annotations
@@ -28,19 +29,14 @@ from tallyline.llm.storage import labelled_sample, map_arrow
 from tallyline.sources.tables import read_table
 
 WORD = re.compile(r"[^\W\d_]+")
+REPEATED_MARK = re.compile(r"([^\w\s])\1")
 STEM = 5
 
-#: The labels hold one flag.  A flagged text that has one of these words is also an example of the finer category.
-CATEGORY_WORDS = {
-    "insult": ["idiot", "moron", "stupid", "clown", "loser"],
-    "contempt": ["worthless", "pathetic", "disgusting", "trash", "scum"],
-}
-
 
 def features(text: str | None) -> set[str]:
-    """The words of a text and their beginnings (marked with ``*``)."""
+    """The words of a text, their beginnings (marked with ``*``), and its repeated marks."""
     words = set(WORD.findall((text or "").lower()))
-    return words | {w[:STEM] + "*" for w in words if len(w) > STEM}
+    return words | {w[:STEM] + "*" for w in words if len(w) > STEM} | {m * 2 for m in REPEATED_MARK.findall(text or "")}
 
 
 @dataclass
@@ -67,12 +63,14 @@ def fit_chain(rows: Sequence[Collection[str]], labels: np.ndarray, categories: l
               max_features: int = 400, min_texts: int = 4) -> Chain:
     """Fit one link per column of ``labels`` (0/1), in the order of ``categories``.
 
+    A link is fitted on the rows whose label is known (not NaN); a category without any counts as never seen.
     ``rows`` holds the ``features`` of each text.  Keeps the ``max_features`` features whose presence tells most about any
     category.  The last category decides; its threshold has the best F1 on
     out-of-fold predictions.
     """
     if not rows:
         return Chain(categories, {}, [(np.zeros(0), np.zeros(k), -35.0) for k in range(len(categories))], 1.0)
+    labels = np.where(np.isnan(labels).all(axis=0), 0.0, labels)
     seen = Counter(f for r in rows for f in r)
     names = sorted(f for f, n in seen.items() if n >= min_texts)
     number = {f: i for i, f in enumerate(names)}
@@ -81,6 +79,7 @@ def fit_chain(rows: Sequence[Collection[str]], labels: np.ndarray, categories: l
     n, with_f = len(rows), np.bincount(flat, minlength=len(names))
     worth = np.zeros(len(names))
     for y in labels.T:  # a signed chi-square statistic of presence against the label
+        y = np.where(np.isnan(y), np.nanmean(y), y)
         both, expected = np.bincount(flat, weights=y[owner], minlength=len(names)), with_f * y.mean()
         worth = np.maximum(worth, (both - expected) ** 2 / (expected * (1 - with_f / (n + 1)) + 1))
     keep = np.sort(np.argsort(-worth, kind="stable")[:max_features])
@@ -94,14 +93,14 @@ def fit_chain(rows: Sequence[Collection[str]], labels: np.ndarray, categories: l
 
     links, earlier = [], np.zeros((n, 0))
     for y in labels.T:
-        held_out = np.zeros(n)
+        held_out, known = np.zeros(n), ~np.isnan(y)
         for k in range(folds):
-            fit, rest = fold != k, fold == k
+            fit, rest = (fold != k) & known, fold == k
             w, d, b = fit_logistic(*part(fit), y[fit], len(keep), dense=earlier[fit])
             held_out[rest] = sigmoid(row_sums(w[(p := part(rest))[0]], p[1]) + earlier[rest] @ d + b)
-        links.append(fit_logistic(flat, starts, y, len(keep), dense=earlier))
+        links.append(fit_logistic(*part(known), y[known], len(keep), dense=earlier[known]))
         earlier = np.column_stack([earlier, held_out])
-    return Chain(categories, vocabulary, links, best_threshold(earlier[:, -1], labels[:, -1]))
+    return Chain(categories, vocabulary, links, best_threshold(earlier[known, -1], y[known]))
 
 
 def score_toxicity(documents: DataFrame, chain: Chain) -> DataFrame:
@@ -119,20 +118,26 @@ def score_toxicity(documents: DataFrame, chain: Chain) -> DataFrame:
     return map_arrow(documents.select("doc_id", "text"), score, schema)
 
 
-def document_toxicity(spark: SparkSession, tables_dir: str, sample_rows: int = 6000) -> DataFrame:
-    """Judge every document; the chain is fitted on at most ``sample_rows`` labelled ones."""
+def document_toxicity(spark: SparkSession, tables_dir: str, sample_rows: int = 6000,
+                      flags: Sequence[str] = ("quality", "toxic")) -> DataFrame:
+    """Judge every document; the chain is fitted on at most ``sample_rows`` labelled ones.
+
+    ``flags`` are the columns of the labels to predict, in this order.  The last one decides and
+    picks the rows; the others may be null in some.
+    """
     documents = read_table(spark, tables_dir, "documents")
-    sample = labelled_sample(documents, read_table(spark, tables_dir, "labels"), ["toxic"], sample_rows)
+    sample = labelled_sample(documents, read_table(spark, tables_dir, "labels"), flags[-1:], sample_rows, flags[:-1])
 
     def describe(batches):
         for batch in batches:
             found = [sorted(features(t)) for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(found, pa.list_(pa.string())), batch.column("toxic")],
-                ["doc_id", "features", "toxic"])
+                [batch.column("doc_id"), pa.array(found, pa.list_(pa.string())), batch.column("flags")],
+                ["doc_id", "features", "flags"])
 
-    described = map_arrow(sample.select("doc_id", "text", F.col("toxic").cast("double")), describe,
-                          "doc_id bigint, features array<string>, toxic double")
+    known = F.array(*[F.col(c).cast("double") for c in flags]).alias("flags")
+    described = map_arrow(sample.select("doc_id", "text", known), describe,
+                          "doc_id bigint, features array<string>, flags array<double>")
     # As Arrow data, and each different feature held once: the sample's words are many, but they repeat.
     sampled = described.toArrow().combine_chunks().sort_by("doc_id")
     lists = pa.concat_arrays(sampled["features"].chunks or [pa.array([], pa.list_(pa.string()))])
@@ -140,8 +145,6 @@ def document_toxicity(spark: SparkSession, tables_dir: str, sample_rows: int = 6
     names, codes = coded.dictionary.to_pylist(), coded.indices.to_numpy()
     ends = np.cumsum(lists.value_lengths().to_numpy(zero_copy_only=False), dtype=np.int64)
     found = [[names[c] for c in part] for part in np.split(codes, ends[:-1])] if len(ends) else []
-    flags = np.array(sampled["toxic"].to_pylist(), dtype=float)
-    finer = [flags * np.array([not known.isdisjoint(f) for f in found], dtype=float)
-             for known in map(set, CATEGORY_WORDS.values())]
-    chain = fit_chain(found, np.column_stack([*finer, flags]), [*CATEGORY_WORDS, "any"])
+    labels = np.array(sampled["flags"].to_pylist(), dtype=float).reshape(-1, len(flags))
+    chain = fit_chain(found, labels, list(flags))
     return score_toxicity(documents, chain)

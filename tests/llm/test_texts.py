@@ -121,6 +121,17 @@ def test_toxicity_of_odd_texts(spark):
     assert not any(r["toxic"] for r in score_toxicity(documents(spark, texts), unfitted).collect())
 
 
+def test_every_link_of_the_toxicity_chain_learns_from_labels(spark, tmp_path):
+    # Made-up German texts and labels; some have no label for quality.
+    texts = ["du trottel dort", "ein schöner tag", "kauf jetzt!! sofort!!", "trottel kauf!! jetzt"] * 15
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    labels = [(k, None if k < 8 else int("!!" not in t), int("trottel" in t)) for k, t in enumerate(texts)]
+    spark.createDataFrame(labels, "doc_id bigint, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    for row in document_toxicity(spark, str(tmp_path)).collect():
+        text = texts[row["doc_id"]]
+        assert (row["p_quality"] > 0.5, row["p_toxic"] > 0.5, row["toxic"]) == ("!!" not in text, *["trottel" in text] * 2)
+
+
 def test_site_quality_without_labels_keeps_columns(spark):
     docs = documents(spark, [None, "", LONG, "some text"], row="r", host="h", quality="q")
     labels = spark.createDataFrame([], "doc_id bigint, quality int, toxic int")
