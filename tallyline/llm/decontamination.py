@@ -13,7 +13,8 @@ window.  Only runs of words that the benchmark has can hold one, so all else
 is left out of the suffix arrays.
 
 Words are runs of ASCII letters (A-Z as a-z), digits and non-ASCII characters.
-Null texts have none; items without words match nothing.
+Null texts have none; items without words match nothing.  An item without an id
+counts for the words hit; it has no name to list, and its matches have a null id.
 
 The benchmark is sent to the tasks in blocks of bounded size, one pass over the
 documents for each; what the passes find is put together by document.
@@ -80,7 +81,7 @@ class TestItems:
 
     __test__ = False  # not a test case
 
-    def __init__(self, items: list[tuple[str, str]], window: int):
+    def __init__(self, items: list[tuple[str | None, str]], window: int):
         self.number: dict[bytes, int] = {}
         texts = [(name, [self.number.setdefault(w, len(self.number) + 1) for w in words_of(text)])
                  for name, text in items]
@@ -138,7 +139,8 @@ class TestItems:
             d = owner[span[0]]
             out[d][0].append({"start": int(span[0] - first[d]), "n_words": len(span)})
         for pair in np.unique(np.concatenate(pairs)).tolist():
-            out[pair // len(self.names)][1].append(self.names[pair % len(self.names)])
+            if (name := self.names[pair % len(self.names)]) is not None:
+                out[pair // len(self.names)][1].append(name)
         for start, match in self.longest_matches(flat, hit):
             d = owner[start]
             out[d][2].append({"start": int(start - first[d]), **match})
@@ -175,10 +177,10 @@ class TestItems:
                                           "item_start": int(source[k] - self.starts[item])}
 
 
-def blocks_of(benchmark: DataFrame, most: int) -> Iterator[list[tuple[str, str]]]:
+def blocks_of(benchmark: DataFrame, most: int) -> Iterator[list[tuple[str | None, str]]]:
     """The items, some at a time: each block ends with the item that takes it to ``most`` characters."""
     block, size = [], 0
-    for row in benchmark.select(F.col("item_id").cast("string"), "text").dropna().toLocalIterator():
+    for row in benchmark.select(F.col("item_id").cast("string"), "text").dropna(subset="text").toLocalIterator():
         block.append((row["item_id"], row["text"]))
         size += len(row["text"])
         if size >= most:
@@ -187,7 +189,7 @@ def blocks_of(benchmark: DataFrame, most: int) -> Iterator[list[tuple[str, str]]
     yield block
 
 
-def find_block(documents: DataFrame, items: list[tuple[str, str]], window: int) -> DataFrame:
+def find_block(documents: DataFrame, items: list[tuple[str | None, str]], window: int) -> DataFrame:
     """What one block of the benchmark has in common with each document."""
     def search(batches):
         tests = TestItems(items, window)

@@ -112,6 +112,13 @@ def test_benchmark_matches_brute_force(spark, docs, texts):
     assert find_benchmark(docs, benchmark.limit(0)).where("n_hit > 0").count() == 0
 
 
+def test_benchmark_items_without_id_count(spark, docs, texts):
+    benchmark = spark.createDataFrame([(None, texts[7]), (2, "new")], "item_id bigint, text string")
+    found = {r["doc_id"]: r for r in find_benchmark(docs, benchmark).collect()}[3 * 7 + 1]
+    assert (found["n_hit"], found["items"], [m["item_id"] for m in found["matches"]]) == (40, [], [None])
+    assert 3 * 7 + 1 not in {r["doc_id"] for r in drop_contaminated(docs, benchmark).collect()}
+
+
 def test_packed_numbers_round_trip():
     numbers = np.array([0, 255, 256, 65535, 65536, (1 << 24) - 1, 1 << 24, (1 << 32) - 1, 7], np.uint32)
     for n in range(len(numbers) + 1):
