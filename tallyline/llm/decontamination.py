@@ -125,31 +125,35 @@ class TestItems:
             at = places[np.repeat(low - np.cumsum(found) + found, found) + np.arange(found.sum())]
             np.add.at(covered, at, 1)
             np.add.at(covered, at + length, -1)
-            # Documents by window, then windows by item.
-            seen = np.unique(owner[kept[at]] * len(wanted) + np.repeat(np.arange(len(wanted)), found))
+            # Places by window, then windows by item.
+            window_at = np.repeat(np.arange(len(wanted)), found)
             by_item = np.unique(which * len(self.names) + self.item[tests])
-            begin, end = (np.searchsorted(by_item // len(self.names), seen % len(wanted), side) for side in ("left", "right"))
+            begin, end = (np.searchsorted(by_item // len(self.names), window_at, side) for side in ("left", "right"))
             some = end - begin
             items = by_item[np.repeat(begin - np.cumsum(some) + some, some) + np.arange(some.sum())] % len(self.names)
-            pairs.append(np.repeat(seen // len(wanted), some) * len(self.names) + items)
+            pairs.append(items * len(kept) + np.repeat(at, some))
         hit = kept[np.cumsum(covered[:-1]) > 0]
         if not len(hit):
             return out
         for span in np.split(hit, np.flatnonzero(np.diff(hit) > 1) + 1):
             d = owner[span[0]]
             out[d][0].append({"start": int(span[0] - first[d]), "n_words": len(span)})
-        for pair in np.unique(np.concatenate(pairs)).tolist():
+        items, places = np.divmod(np.sort(np.concatenate(pairs)), len(kept))  # by item, then place
+        places = kept[places]
+        for pair in np.unique(owner[places] * len(self.names) + items).tolist():
             if (name := self.names[pair % len(self.names)]) is not None:
                 out[pair // len(self.names)][1].append(name)
-        for start, match in self.longest_matches(flat, hit):
+        for start, match in self.longest_matches(flat, hit, places, items):
             d = owner[start]
             out[d][2].append({"start": int(start - first[d]), **match})
         return out
 
-    def longest_matches(self, flat: np.ndarray, hit: np.ndarray) -> Iterator[tuple[int, dict]]:
-        """Where ``flat`` and an item go on alike the longest, for the places in ``hit``.
+    def longest_matches(self, flat: np.ndarray, hit: np.ndarray, begins: np.ndarray,
+                        items: np.ndarray) -> Iterator[tuple[int, dict]]:
+        """How long ``flat`` goes on like an item, for each place in ``begins`` and the item beside it in ``items``.
 
-        Continuations of a match that began one place earlier are left out.
+        These are ordered by item and place, and a window of the item occurs at each.  Continuations of a match
+        that began one place earlier are left out.  Of equal places in an item, the first is given.
         """
         breaks = np.flatnonzero(np.diff(hit) > 1) + 1
         places = np.append(np.insert(hit, breaks, -1), -1)  # a stop after each run of hits
@@ -158,23 +162,27 @@ class TestItems:
         order = np.argsort(levels[-1], kind="stable")  # the suffix array of items and hits together
         rank = np.empty_like(order)
         rank[order] = np.arange(len(order))
-        tests = np.sort(rank[:own])
-        here = np.flatnonzero(places >= 0) + own
-        near = np.searchsorted(tests, rank[here])
-        best, source = np.zeros(len(here), dtype=np.int64), np.zeros(len(here), dtype=np.int64)
-        for neighbour in (np.maximum(near - 1, 0), np.minimum(near, own - 1)):
-            other, same = order[tests[neighbour]], np.zeros(len(here), dtype=np.int64)
+        tests = self.item * len(order) + rank[:own]  # a suffix array of each item, one after another
+        by_item = np.argsort(tests)
+        here = (np.flatnonzero(places >= 0) + own)[np.searchsorted(hit, begins)]
+        near = np.searchsorted(tests[by_item], items * len(order) + rank[here])
+        low, high = self.starts[items], np.append(self.starts[1:], own)[items]
+        best = np.zeros(len(here), dtype=np.int64)
+        for neighbour in (np.maximum(near - 1, low), np.minimum(near, high - 1)):
+            other, same = by_item[neighbour], np.zeros(len(here), dtype=np.int64)
             for k in range(len(levels) - 1, -1, -1):
                 a, b = (np.minimum(x + same, len(numbers) - 1) for x in (here, other))
                 same += np.where(levels[k][a] == levels[k][b], 1 << k, 0)
-            same = np.minimum(same, np.minimum(left[here], left[other]))
-            source = np.where(same > best, other, source)
-            best = np.maximum(best, same)
-        follows = np.append(False, (np.diff(here) == 1) & (best[1:] == best[:-1] - 1))
-        for k in np.flatnonzero(~follows & (best >= self.needed[source])):
-            item = int(self.item[source[k]])
-            yield places[here[k] - own], {"item_id": self.names[item], "n_words": int(best[k]),
-                                          "item_start": int(source[k] - self.starts[item])}
+            best = np.maximum(best, np.minimum(same, np.minimum(left[here], left[other])))
+        follows = np.append(False, (np.diff(here) == 1) & (np.diff(items) == 0) & (best[1:] == best[:-1] - 1))
+        text, width = self.numbers.tobytes(), self.numbers.itemsize
+        for k in np.flatnonzero(~follows):
+            words = flat[begins[k]:begins[k] + best[k]].tobytes()
+            at = text.find(words, low[k] * width)
+            while at % width:  # not where a number begins
+                at = text.find(words, at + 1)
+            yield begins[k], {"item_id": self.names[items[k]], "n_words": int(best[k]),
+                              "item_start": int(at // width - low[k])}
 
 
 def blocks_of(benchmark: DataFrame, most: int) -> Iterator[list[tuple[str | None, str]]]:
@@ -216,8 +224,8 @@ def find_benchmark(documents: DataFrame, benchmark: DataFrame, window: int = WIN
     """What each row of ``documents`` (``doc_id, text``) has in common with ``benchmark`` (``item_id, text``).
 
     Returns ``doc_id, digest`` (of the text) ``, n_words``; ``n_hit``, the words inside an occurrence of a
-    window; ``items``, those with occurring windows; and ``matches``, the longest
-    verbatim matches with their places in document and item, counted in words.
+    window; ``items``, those with occurring windows; and ``matches``, the longest verbatim
+    matches with each of these, with their places in document and item, counted in words.
     """
     blocks = blocks_of(benchmark, block_characters)
     found = find_block(documents, next(blocks), window)

@@ -112,6 +112,28 @@ def test_benchmark_matches_brute_force(spark, docs, texts):
     assert find_benchmark(docs, benchmark.limit(0)).where("n_hit > 0").count() == 0
 
 
+def test_every_item_of_a_shared_passage_has_its_longest_matches(spark, docs, texts):
+    long = texts[10].split()
+    own = {"a": long[100:140], "b": ["new"] + long[110:125], "c": long[:30] + long[:30], "d": ["mu"] * 12}
+    benchmark = spark.createDataFrame([(k, " ".join(v)) for k, v in own.items()], "item_id string, text string")
+    for block in (64_000_000, 100):  # all items at once, and one or two at a time
+        for row in find_benchmark(docs, benchmark, 10, block).collect():
+            words, expected = (texts[(row["doc_id"] - 1) // 3] or "").lower().split(), []
+            for name, item in own.items():
+                before = 0
+                for b in range(len(words)):
+                    def alike(a):
+                        n = 0
+                        while a + n < len(item) and b + n < len(words) and item[a + n] == words[b + n]:
+                            n += 1
+                        return n
+                    size, a = max((alike(a), -a) for a in range(len(item)))
+                    if size >= 10 and size != before - 1:
+                        expected.append((b, size, name, -a))
+                    before = size
+            assert [tuple(m) for m in row["matches"]] == sorted(expected)
+
+
 def test_benchmark_items_without_id_count(spark, docs, texts):
     benchmark = spark.createDataFrame([(None, texts[7]), (2, "new")], "item_id bigint, text string")
     found = {r["doc_id"]: r for r in find_benchmark(docs, benchmark).collect()}[3 * 7 + 1]
