@@ -12,10 +12,10 @@ The documents of a source are dealt to groups of bounded size, each of which
 leaves at most two undecided.  Those of all groups meet again in the next
 level, until one group is left.  There, the last few documents are kept back for
 the landing: of all ways to take or leave them and the undecided two, the one
-whose totals come closest is taken.  Random numbers depend on seed, source and ids only.
+whose totals come closest is taken.  Random numbers depend on seed, source, ids and texts only.
 
 Sizes are words between ASCII white space; null texts have none.  Null is a
-source of its own, the last.  Rows with the same id count as one document.
+source of its own, the last.  Rows with the same id, text and source count as one document.
 """
 
 from __future__ import annotations
@@ -23,11 +23,11 @@ from __future__ import annotations
 from functools import reduce
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyline.llm.storage import stored
+from tallyline.llm.storage import stored, text_digest
 from tallyline.operators.ranking import with_row_number
 from tallyline.session import ship_with_tasks
 from tallyline.sources.tables import read_table
@@ -103,24 +103,24 @@ def flight(size: np.ndarray, chance: np.ndarray, rng: np.random.Generator, land:
 
 
 def balanced_sample(units: DataFrame, seed: int = 0, group: int = GROUP) -> DataFrame:
-    """Decide the ``chance`` of every row of ``units`` (``doc_id, source, size, chance``): afterwards it is 0 or 1."""
+    """Decide the ``chance`` of every row of ``units`` (``doc_id, digest, source, size, chance``): afterwards it is 0 or 1."""
     ship_with_tasks()
-    schema = units.schema
+    schema, names = units.schema, units.columns
 
-    def decide(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["order", "doc_id", "size"]).reset_index(drop=True)
-        rng = np.random.default_rng([seed, *np.frombuffer(np.int64(rows["stream"][0]).tobytes(), np.uint32)])
-        rows["chance"] = flight(rows["size"].to_numpy(), rows["chance"].to_numpy(), rng, bool(rows["groups"][0] == 1))
-        return rows[schema.names]
+    def decide(rows: pa.Table) -> pa.Table:  # as Arrow data, which keeps large ids exact beside null ones
+        rows = rows.sort_by([(c, "ascending") for c in ("order", "doc_id", "digest")])
+        rng = np.random.default_rng([seed, *np.frombuffer(np.int64(rows["stream"][0].as_py()).tobytes(), np.uint32)])
+        chance = flight(rows["size"].to_numpy(), rows["chance"].to_numpy(), rng, rows["groups"][0].as_py() == 1)
+        return rows.drop_columns("chance").append_column("chance", pa.array(chance)).select(names)
 
     decided, level = [], 0
     while True:
         groups = stored(units.groupBy("source").agg(F.ceil(F.count("*") / group).alias("groups")), "groups")
         dealt = units.alias("u").join(groups.alias("g"), F.col("u.source").eqNullSafe(F.col("g.source"))).select(
-            "u.*", "groups", F.xxhash64("doc_id", F.lit(level)).alias("order"))
+            "u.*", "groups", F.xxhash64("doc_id", "digest", F.lit(level)).alias("order"))
         dealt = dealt.withColumn("part", F.pmod("order", F.col("groups")))
         dealt = dealt.withColumn("stream", F.xxhash64("u.source", "part", F.lit(level)))
-        done = stored(dealt.groupBy("source", "part").applyInPandas(decide, schema), "sampled")
+        done = stored(dealt.groupBy("source", "part").applyInArrow(decide, schema), "sampled")
         decided.append(done.where("chance in (0, 1)"))
         units, level = done.where("chance not in (0, 1)"), level + 1
         if units.isEmpty():
@@ -128,9 +128,9 @@ def balanced_sample(units: DataFrame, seed: int = 0, group: int = GROUP) -> Data
 
 
 def mix(documents: DataFrame, seed: int = 0, most_copies: int = MOST_COPIES) -> DataFrame:
-    """How often each document is taken: ``doc_id, source, size, source_size, target, copies``."""
-    sizes = stored(documents.select("doc_id", "source", word_count(F.col("text")).alias("size")).groupBy("doc_id").agg(
-        F.min("source").alias("source"), F.sum("size").alias("size")), "sizes")
+    """How often each document is taken: ``doc_id, digest`` (of the text) ``, source, size, source_size, target, copies``."""
+    sizes = stored(documents.select("doc_id", text_digest().alias("digest"), "source", word_count(F.col("text")).alias(
+        "size")).groupBy("doc_id", "digest", "source").agg(F.sum("size").alias("size")), "sizes")
     targets = stored(source_targets(sizes, most_copies), "targets")
     same_source = F.col("d.source").eqNullSafe(F.col("t.source"))
     times = F.when(F.col("source_size") > 0, F.least(F.col("target") / F.col("source_size"), F.lit(float(most_copies))))
@@ -139,14 +139,16 @@ def mix(documents: DataFrame, seed: int = 0, most_copies: int = MOST_COPIES) ->
         "d.*", (times - F.floor(times)).alias("chance"))
     sampled = balanced_sample(with_times, seed)
     return sampled.alias("d").join(targets.alias("t"), same_source).select(
-        "doc_id", "d.source", "size", "source_size", "target", (F.floor(times) + F.col("chance")).cast("int").alias("copies"))
+        "doc_id", "digest", "d.source", "size", "source_size", "target", (F.floor(times) + F.col("chance")).cast("int").alias("copies"))
 
 
 def take_mix(documents: DataFrame, seed: int = 0, most_copies: int = MOST_COPIES) -> DataFrame:
     """The documents as ``mix`` takes them: a row for each time, with all columns."""
-    times = stored(mix(documents, seed, most_copies).where("copies > 0").select("doc_id", "copies"), "copies")
-    rows = documents.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"))
-    taken = rows.join(times, F.col("id").eqNullSafe(F.col("doc_id")))
+    times = stored(mix(documents, seed, most_copies).where("copies > 0").select("doc_id", "digest", "source", "copies"), "copies")
+    rows = documents.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), text_digest().alias("of_text"),
+                            F.col("source").alias("origin"))
+    taken = rows.join(times, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("of_text") == F.col("digest"))
+                      & F.col("origin").eqNullSafe(F.col("source")))
     return taken.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 

@@ -175,3 +175,15 @@ def test_mix_comes_near_its_targets(spark):
     assert sorted(map(tuple, mix(docs).select("doc_id", "copies").collect())) == sorted((r["doc_id"], r["copies"]) for r in found)
     assert take_mix(docs).columns == docs.columns and take_mix(docs).count() == sum(r["copies"] for r in found)
     assert mix(docs.limit(0)).count() == 0
+
+
+def test_mix_tells_documents_without_id_apart(spark):
+    big = 1 << 60
+    rows = [(None if k % 3 else big + k, f"{k} " + "w " * (k % 50), f"s{k % 2}", "x", "y") for k in range(600)]
+    docs = spark.createDataFrame([*rows, (None, "same", "s0", "x", "y"), (None, "same", "s1", "x", "y")], SCHEMA)
+    found, taken = mix(docs).collect(), take_mix(docs).collect()
+    assert len(found) == 602 and {r["doc_id"] for r in found} == {None, *(big + k for k in range(0, 600, 3))}
+    for source in ("s0", "s1"):
+        target, = {r["target"] for r in found if r["source"] == source}
+        words = sum(len(r["text"].split()) for r in taken if r["source"] == source)
+        assert abs(words - target) <= max(2, 0.01 * target)
