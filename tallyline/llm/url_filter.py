@@ -3,13 +3,14 @@
 A rule is a host with the beginning of a path (``example.org/es/``) and a
 verdict.  It fits the host and its subdomains; the longest fitting rule decides.
 
-Where no rule fits, an Aho-Corasick automaton finds all terms of the
-vocabulary in host and path in one pass.  A hit counts only if no ASCII letter
+Where no rule fits, an Aho-Corasick automaton finds the terms of the
+vocabulary: strict ones in the whole address, soft ones in host and path only, so
+that tracking parameters block nothing.  A hit counts only if no ASCII letter
 or digit stands next to it.  One strict term blocks the address, and so do
 ``soft_limit`` different soft terms; all else is allowed.
 
-Null addresses and those without ``://`` have an empty host and path; no rule
-fits them, and they are allowed.
+Null addresses and those without ``://`` have an empty host and path, which no
+rule and no soft term fits.  Null addresses are allowed.
 """
 
 from __future__ import annotations
@@ -90,18 +91,20 @@ def judge_urls(pages: DataFrame, rules: Mapping[str, str], vocabulary: Mapping[s
         counter = TermCounter(vocabulary)
         for batch in batches:
             rows = []
-            for host, path in zip(batch.column("host").to_pylist(), batch.column("path").to_pylist(), strict=True):
+            for url, host, path in zip(*(batch.column(c).to_pylist() for c in ("url", "host", "path")), strict=True):
                 rule = fitting_rule(host, path, by_host)
-                strict, soft = counter.count((host + path).lower())
+                strict, _ = counter.count((url or "").lower())
+                _, soft = counter.count((host + path).lower())
                 verdict = rules[rule] if rule else BLOCK if strict or soft >= soft_limit else ALLOW
                 rows.append((rule, verdict, strict, soft))
             columns = [pa.array([r[k] for r in rows], kind)
                        for k, kind in enumerate((pa.string(), pa.string(), pa.int32(), pa.int32()))]
-            yield pa.RecordBatch.from_arrays([*batch.columns, *columns],
-                                             [*batch.schema.names, "rule", "verdict", "strict_terms", "soft_terms"])
+            known = ["page_id", "host", "path"]
+            yield pa.RecordBatch.from_arrays([*map(batch.column, known), *columns],
+                                             [*known, "rule", "verdict", "strict_terms", "soft_terms"])
 
     host, path = host_and_path(F.col("url"))
-    return map_arrow(pages.select("page_id", host.alias("host"), path.alias("path")), judge,
+    return map_arrow(pages.select("page_id", "url", host.alias("host"), path.alias("path")), judge,
                      "page_id bigint, host string, path string, rule string, verdict string, "
                      "strict_terms int, soft_terms int")
 

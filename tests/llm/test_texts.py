@@ -58,6 +58,13 @@ def test_urls(spark):
     assert judge_urls(pages.limit(0), {}, {}).count() == 0
 
 
+def test_strict_terms_block_anywhere_in_an_address(spark):
+    urls = ["http://h.net/list?tag=porn", "http://h.net/#Casino", "h.net/viagra", "http://h.net/?free=bets&track=1", "free bets"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id bigint, url string")
+    found = judge_urls(pages, SITE_RULES, VOCABULARY).orderBy("page_id").collect()
+    assert [(r["verdict"], r["strict_terms"], r["soft_terms"]) for r in found] == [("block", 1, 0)] * 3 + [("allow", 0, 0)] * 2
+
+
 def line_statistics(text):
     text = text or ""
     words = re.findall(r"[^\x20\x09-\x0D]+", text)
