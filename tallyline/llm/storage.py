@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from types import ModuleType
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,6 +15,8 @@ from pyspark.sql import functions as F
 from tallyline.session import ship_with_tasks, work_folder
 
 BATCH_BYTES = 4_000_000
+#: Where ``stored`` wrote its results.
+FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 @contextmanager
@@ -29,16 +34,22 @@ def small_batches(spark: SparkSession, most_bytes: int = BATCH_BYTES) -> Iterato
             spark.conf.set(key, before)
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
+def stored(df: DataFrame, purpose: str, instead_of: DataFrame | None = None) -> DataFrame:
     """Write ``df`` to a new Parquet folder under the shared checkpoint folder and read it back.
 
     Cuts the lineage, survives lost executors, and gives the planner the true
     size of the table, so that it broadcasts small ones and shuffles large ones.
+    The folder of ``instead_of``, an earlier result of this function, is removed then.
     """
-    path = work_folder(df.sparkSession, purpose)
-    with small_batches(df.sparkSession):
+    spark, path = df.sparkSession, work_folder(df.sparkSession, purpose)
+    with small_batches(spark):
         df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    if instead_of is not None:
+        old = spark._jvm.org.apache.hadoop.fs.Path(FOLDERS[instead_of])
+        old.getFileSystem(spark._jsc.hadoopConfiguration()).delete(old, True)
+    found = spark.read.schema(df.schema).parquet(path)
+    FOLDERS[found] = path
+    return found
 
 
 def text_digest() -> Column:
@@ -74,6 +85,29 @@ def map_arrow(df: DataFrame, function, schema: str, most_bytes: int = BATCH_BYTE
     return df.mapInArrow(lambda batches: function(sliced(batches)), schema)
 
 
+def kept_in_worker(build, definition):
+    """``build(definition)``, built once in each Python worker process and found again by its later tasks.
+
+    This package's functions reach workers by value, so its own modules can't hold
+    the object.  A worker keeps the last object of each ``build``.
+    """
+    held = sys.modules.setdefault("tallyline_worker_objects", ModuleType("tallyline_worker_objects")).__dict__
+    name = build.__qualname__
+    if name not in held or held[name][0] != definition:
+        held[name] = definition, build(definition)
+    return held[name][1]
+
+
+def slices_of_words(data: bytes, size: int = 1 << 20) -> Iterator[bytes]:
+    """``data`` in slices of about ``size`` bytes that end at spaces, so that a very long text is split into few words at once."""
+    start = 0
+    while start < len(data):
+        end = data.find(b" ", start + size)
+        end = len(data) if end < 0 else end
+        yield data[start:end]
+        start = end
+
+
 def labelled_sample(documents: DataFrame, labels: DataFrame, columns: Sequence[str], rows: int,
                     nullable: Sequence[str] = ()) -> DataFrame:
     """At most ``rows`` documents that have all ``columns`` in ``labels``, chosen by a hash of their id.

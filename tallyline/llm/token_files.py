@@ -29,7 +29,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyline.llm.storage import map_arrow, small_batches, stored
+from tallyline.llm.storage import kept_in_worker, map_arrow, small_batches, stored
 from tallyline.llm.tokenizing import TextEncoder
 from tallyline.session import work_folder
 from tallyline.sources.tables import read_table
@@ -66,7 +66,7 @@ def encode_documents(documents: DataFrame, tokenizer_file: str, end_id: int) ->
         definition = file.read()
 
     def encode(batches):
-        encoder = TextEncoder(definition)
+        encoder = kept_in_worker(TextEncoder, definition)
         end = np.array([end_id], encoder.dtype).tobytes()
         for batch in batches:
             ids = [encoder.encode(t).tobytes() + end for t in batch.column("text").to_pylist()]
