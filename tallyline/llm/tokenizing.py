@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import json
 import re
+from array import array
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -22,23 +23,28 @@ from tokenizers.pre_tokenizers import ByteLevel
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 LATIN, SPACE = "a-zß-öø-ÿ", r"\x20\t-\r"
 #: The same cut for lower-case text of printable ASCII and Latin-1 letters.
-LATIN_WORDS = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|[{LATIN}]+|[0-9]|[^{SPACE}{LATIN}0-9]+")
+LATIN_WORDS = re.compile(rf"[{LATIN}]+|[0-9]|'(?:[stmd]|re|ve|ll)|[^{SPACE}{LATIN}0-9]+")
 LATIN_ONLY = re.compile(rf"[{SPACE}!-~{LATIN}À-ÖØ-Þ]*")
 
 
 class WordIds(dict):
-    """Word to its ids, as bytes.  Beyond ``limit`` words all are forgotten, so memory stays bounded."""
+    """The ids of what stands between two spaces, as bytes.  Beyond ``limit`` entries all are forgotten, so memory stays bounded."""
 
     def __init__(self, tokenizer: Tokenizer, dtype: np.dtype, limit: int):
         super().__init__()
-        self.model, self.dtype, self.limit = tokenizer.model, dtype, limit
+        self.model, self.code, self.limit = tokenizer.model, dtype.char, limit
         self.bytes_as_text = ByteLevel(add_prefix_space=False, use_regex=False)
 
-    def __missing__(self, word: str) -> bytes:
+    def __missing__(self, piece: str) -> bytes:
         if len(self) >= self.limit:
             self.clear()
-        as_bytes = word if word.isascii() else self.bytes_as_text.pre_tokenize_str(word)[0][0]
-        ids = self[word] = np.array([t.id for t in self.model.tokenize(as_bytes)], self.dtype).tobytes()
+        words = LATIN_WORDS.findall(piece)
+        if len(words) > 1:
+            ids = b"".join(map(self.__getitem__, words))
+        else:
+            as_bytes = piece if piece.isascii() else self.bytes_as_text.pre_tokenize_str(piece)[0][0]
+            ids = array(self.code, [t.id for t in self.model.tokenize(as_bytes)]).tobytes()
+        self[piece] = ids
         return ids
 
 
@@ -68,7 +74,7 @@ class TextEncoder:
                              self.dtype)
 
     def _latin(self, text: str) -> bytes:
-        return b"".join(map(self.words.__getitem__, LATIN_WORDS.findall(text.lower())))
+        return b"".join(map(self.words.__getitem__, text.lower().split()))
 
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype=self.dtype).tobytes()
