@@ -61,18 +61,32 @@ def unpack(control: bytes, data: bytes, count: int) -> np.ndarray:
 
 
 def encode_documents(documents: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
-    """``doc_id, ids``: the ids of each text and the end id, as little-endian bytes of fixed width."""
+    """``doc_id, ids, counts``: the ids of each text and the end id, as little-endian bytes of fixed width.
+
+    Each task adds one row with ``counts`` alone: how often it used each id.
+    """
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = file.read()
 
     def encode(batches):
-        encoder = kept_in_worker(TextEncoder, definition)
+        encoder, total = kept_in_worker(TextEncoder, definition), np.zeros(0, np.int64)
         end = np.array([end_id], encoder.dtype).tobytes()
         for batch in batches:
             ids = [encoder.encode(t).tobytes() + end for t in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.binary())], ["doc_id", "ids"])
+            n = np.bincount(np.frombuffer(b"".join(ids), encoder.dtype), minlength=len(total))
+            n[:len(total)] += total
+            total = n
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.binary()), pa.nulls(len(ids), COUNTS)],
+                                             ["doc_id", "ids", "counts"])
+        used = [{"id": k, "n": int(total[k])} for k in np.flatnonzero(total).tolist()]
+        yield pa.RecordBatch.from_arrays([pa.nulls(1, pa.int64()), pa.nulls(1, pa.binary()), pa.array([used], COUNTS)],
+                                         ["doc_id", "ids", "counts"])
+
+    return map_arrow(documents.select("doc_id", "text"), encode,
+                     "doc_id bigint, ids binary, counts array<struct<id: int, n: bigint>>")
+
 
-    return map_arrow(documents.select("doc_id", "text"), encode, "doc_id bigint, ids binary")
+COUNTS = pa.list_(pa.struct([("id", pa.int32()), ("n", pa.int64())]))
 
 
 def id_width(tokenizer_file: str) -> np.dtype:
@@ -80,28 +94,13 @@ def id_width(tokenizer_file: str) -> np.dtype:
         return TextEncoder(file.read()).dtype
 
 
-def count_ids(encoded: DataFrame, dtype: np.dtype) -> DataFrame:
-    """``id, n``: how often each id occurs; every task adds up its own before the shuffle."""
-    def count(batches):
-        total = np.zeros(0, np.int64)
-        for batch in batches:
-            for value in batch.column("ids"):
-                n = np.bincount(np.frombuffer(value.as_buffer(), dtype), minlength=len(total))
-                n[:len(total)] += total
-                total = n
-        ids = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(total[ids])], ["id", "n"])
-
-    return map_arrow(encoded.select("ids"), count, "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n"))
-
-
 def write_token_files(documents: DataFrame, folder: str, tokenizer_file: str, end_id: int) -> None:
     """Encode ``documents`` (``doc_id, text``) into a new ``folder``."""
     dtype = id_width(tokenizer_file)
     encoded = stored(encode_documents(documents, tokenizer_file, end_id), "ids")
     # One number per vocabulary entry at most, so the code table fits the driver and every task.
-    with small_batches(documents.sparkSession):
-        counts = sorted(count_ids(encoded, dtype).collect(), key=lambda r: (-r["n"], r["id"]))
+    counts = encoded.select(F.inline("counts")).groupBy("id").agg(F.sum("n").alias("n")).collect()
+    counts.sort(key=lambda r: (-r["n"], r["id"]))
     by_rank = [r["id"] for r in counts]
     ranks = np.zeros(max(by_rank, default=0) + 1, np.uint32)
     ranks[by_rank] = np.arange(len(by_rank))
@@ -130,7 +129,7 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer_file: str, en
         if names:
             yield block()
 
-    ordered = encoded.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "ids")
+    ordered = encoded.where("ids is not null").select("doc_id", "ids").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "ids")
     blocks = map_arrow(ordered, write, "part int, start bigint, doc_ids array<bigint>, sizes array<bigint>, "
                                        "control binary, data binary")
     with small_batches(spark):
