@@ -60,12 +60,9 @@ def prefix_merge(items: DataFrame, seq: str, value: str, merge: Callable[[Column
 
 
 def _scan_block(vals: Column, merge: Callable[[Column, Column], Column]) -> Column:
-    """Inclusive scan inside one sorted array of ``struct<_seq, _val>``."""
-    def upto(_x, i):
-        part = F.slice(vals, 1, i + 1)
-        return F.aggregate(F.slice(part, 2, F.size(part)), part[0]["_val"],
-                           lambda acc, y: merge(acc, y["_val"]))
-    return F.transform(vals, lambda x, i: F.struct(x["_seq"].alias("_seq"), upto(x, i).alias("_prefix")))
+    """The merges up to each value of one sorted array of ``struct<_seq, _val>``, one merge per value."""
+    return F.aggregate(F.slice(vals, 2, F.size(vals)), F.array(vals[0]["_val"]),
+                       lambda done, y: F.concat(done, F.array(merge(F.element_at(done, -1), y["_val"]))))
 
 
 def _fold_block(vals: Column, merge: Callable[[Column, Column], Column]) -> Column:
@@ -77,8 +74,9 @@ def _prefix_merge(items: DataFrame, merge, width: int) -> DataFrame:
     blocks = (items.groupBy(block.alias("_blk"))
               .agg(F.array_sort(F.collect_list(F.struct("_seq", "_val"))).alias("_vals")))
     blocks = materialize(blocks, "blocks")
-    scanned = blocks.select("_blk", F.explode(_scan_block(F.col("_vals"), merge)).alias("_s")).select(
-        "_blk", "_s._seq", "_s._prefix")
+    # Values are numbered without gaps, so a place in a block gives the number.
+    scanned = blocks.select("_blk", F.posexplode(_scan_block(F.col("_vals"), merge)).alias("_pos", "_prefix")).select(
+        "_blk", (F.col("_blk") * width + F.col("_pos")).alias("_seq"), "_prefix")
     if blocks.count() <= 1:
         return scanned.select("_seq", "_prefix")
     totals = blocks.select(F.col("_blk").alias("_seq"), _fold_block(F.col("_vals"), merge).alias("_val"))

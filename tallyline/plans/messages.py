@@ -57,9 +57,9 @@ def validate_amount_messages(messages: DataFrame, output_dir: str, topic: str =
     classification is written once and both outputs and the counts read it.
     """
     classified_path = f"{output_dir}/classified"
-    classify_messages(messages, topic).write.mode("overwrite").partitionBy("status").parquet(classified_path)
-    spark = messages.sparkSession
-    classified = spark.read.parquet(classified_path)
+    rows = classify_messages(messages, topic)
+    rows.write.mode("overwrite").partitionBy("status").parquet(classified_path)
+    classified = messages.sparkSession.read.schema(rows.schema).parquet(classified_path)
     (classified.where(F.col("status") == "valid").select("partition", "offset", "id", "amount")
      .write.mode("overwrite").parquet(f"{output_dir}/records"))
     (classified.where(F.col("status") != "valid").select("partition", "offset", "value", "status")

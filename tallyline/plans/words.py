@@ -196,12 +196,13 @@ FROM totals"""
 
 
 def trending_words_per_hour(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
-    """The ``k`` words of the topic whose count rose most from each hour to the next, by producer time.
+    """The ``k`` words of the topic whose count rose most from each UTC hour to the next, by producer time.
 
     Ties go to the word first in code point order; words that did not rise are left out.
     """
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("timestamp") / 3600) * 3600)  # in every session time zone
     lines = subscribed(text_messages(spark, tables_dir)).where("value is not null").select(
-        "partition", "offset", F.date_trunc("hour", "timestamp").alias("hour"), decode_utf8("value").alias("line"))
+        "partition", "offset", hour.alias("hour"), decode_utf8("value").alias("line"))
     lines = lines.distinct()
     counts = W.tokenize(lines, keep=["hour"], with_pos=False).groupBy("hour", "word").agg(F.count("*").alias("cnt"))
     # Each count stands for its own hour and, negatively, for the next one.

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyline.sources.tables import amount_files
+
 
 def generate_record_lines(spark: SparkSession, count: int, seed: int = 42,
                           num_partitions: int | None = None) -> DataFrame:
@@ -25,6 +27,11 @@ def generate_record_lines(spark: SparkSession, count: int, seed: int = 42,
     return rows.select(F.col("id").alias("seq"), line.alias("line"))
 
 
+def generate_records(spark: SparkSession, tables_dir: str, seed: int = 42, count: int | None = None) -> DataFrame:
+    """Lines to load-test the amount jobs with, by default as many as the landed amount files hold."""
+    return generate_record_lines(spark, amount_files(spark, tables_dir).count() if count is None else count, seed)
+
+
 def write_record_lines(lines: DataFrame, folder: str) -> None:
     """Write generated lines as text files (one per partition), in ``seq`` order within each."""
     lines.sortWithinPartitions("seq").select("line").write.mode("overwrite").text(folder)

@@ -21,6 +21,7 @@ Stores are Redis (``--store redis``) or a Parquet folder (``--store
 table:<folder>``).  The checkpoint folder defaults to a folder named after the
 job under ``spark.checkpoint.dir``.  With ``--resume`` a hash or publish job first
 takes over the totals or lists in its store; without it, it starts from zero.
+Restarts keep the option of the first start and go on from the checkpoint.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ import logging
 from tallyline.operators.words import totals_from_hash
 from tallyline.plans.words import filter_text_folder
 from tallyline.session import build_session, checkpoint_root
-from tallyline.sinks.stores import RedisHashStore, RedisListStore, TableHashStore, TableListStore
+from tallyline.sinks.stores import RedisHashStore, RedisListStore, TableHashStore, TableListStore, next_batch
 from tallyline.sources import streams
 from tallyline.sources.snapshots import SUMMARY_LIST_KEYS, as_first_seen
 from tallyline.sources.text_files import ARRIVAL_TYPE, with_arrival
@@ -68,10 +69,12 @@ def parse_args(argv=None):
     return p.parse_args(argv)
 
 
-def _stores(args):
+def _stores(spark, args, checkpoint):
     if args.store.startswith("table:"):
-        folder = args.store[len("table:"):]
-        return TableHashStore(folder + "/hash"), TableListStore(folder + "/lists")
+        hashes, lists = (f"{args.store[len('table:'):]}/{name}" for name in ("hash", "lists"))
+        last = spark.createDataFrame([(next_batch(spark, hashes), next_batch(spark, lists))], "hashes int, lists int")
+        first = as_first_seen(last, checkpoint + "-store").first()
+        return TableHashStore(hashes, first_batch=first.hashes), TableListStore(lists, first_batch=first.lists)
     return (RedisHashStore(args.redis_host, args.redis_port), RedisListStore(args.redis_host, args.redis_port))
 
 
@@ -83,7 +86,7 @@ def main(argv=None):
         filter_text_folder(spark, args.folder, args.needle)
         return
     checkpoint = args.checkpoint or f"{checkpoint_root(spark).rstrip('/')}/{args.job}"
-    hash_store, list_store = _stores(args)
+    hash_store, list_store = _stores(spark, args, checkpoint)
     if args.job.startswith("kafka"):
         messages = streams.kafka_messages(spark, args.broker, args.topic, args.starting_offsets)
         if args.job == "kafka-topic-archive":
@@ -102,8 +105,7 @@ def main(argv=None):
         pair_log = args.store[len("table:"):] + "/pairs" if args.store.startswith("table:") else None
         initial = None
         if args.resume:
-            stored = as_first_seen(hash_store.read(spark, args.hash_key), checkpoint + "-initial")
-            initial = totals_from_hash(stored, args.hash_key)
+            initial = totals_from_hash(hash_store.read(spark, args.hash_key), args.hash_key)
         query = start_word_count_hash(lines, checkpoint, hash_store, args.hash_key, args.trigger, pair_log=pair_log,
                                       initial_totals=initial, state_partitions=args.state_partitions)
     else:

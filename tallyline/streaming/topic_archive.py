@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyline.operators.messages import MESSAGE_KEY, subscribed
-from tallyline.streaming.common import apply_trigger, start_query
+from tallyline.operators.messages import subscribed
+from tallyline.streaming.common import apply_trigger, first_deliveries, start_query
 
 ARCHIVE_SCHEMA = ("partition int, offset bigint, key binary, value binary, timestamp timestamp, timestampType int, "
                   "day date")
@@ -24,7 +24,9 @@ def start_topic_archive(messages: DataFrame, folder: str, checkpoint: str, topic
     """
     rows = subscribed(messages, topic)
     if dedupe:
-        rows = rows.dropDuplicates(MESSAGE_KEY)
+        # As plain numbers, timestamps pass through Python unchanged in every time zone.
+        rows = first_deliveries(rows.withColumn("timestamp", F.unix_micros("timestamp")))
+        rows = rows.withColumn("timestamp", F.timestamp_micros("timestamp"))
     day = F.date_from_unix_date(F.floor(F.unix_seconds("timestamp") / 86400).cast("int"))
     rows = rows.select("partition", "offset", "key", "value", "timestamp", "timestampType", day.alias("day"))
     writer = (rows.writeStream.format("parquet").partitionBy("day").option("path", folder)

@@ -42,9 +42,9 @@ def test_top_records_use_a_top_k_sort(spark, small_tables, capsys):
 
 
 def test_per_file_top_limits_before_the_shuffle(spark, small_tables, capsys):
-    plan = plan_of(amounts.top_records_merge(spark, small_tables), capsys)
-    exchange_at = plan.index("Exchange")
-    assert "WindowGroupLimit" in plan[plan.index("Exchange", exchange_at):]
+    tree = plan_of(amounts.top_records_merge(spark, small_tables), capsys).split("\n\n")[0].splitlines()
+    limits = [k for k, line in enumerate(tree) if "WindowGroupLimit" in line]
+    assert any("Exchange" in line for line in tree[limits[0]:limits[-1]])  # the tree lists the last step first
 
 
 def test_word_counts_aggregate_map_side(spark, small_tables, capsys):

@@ -4,8 +4,13 @@ import os
 
 from pyspark.sql import functions as F
 
-from tallyline.sources.generator import generate_record_lines
+from tallyline.functions.records import parse_lines
+from tallyline.sinks.stores import TableHashStore
+from tallyline.sources import streams, text_files
+from tallyline.sources.generator import generate_record_lines, generate_records
+from tallyline.sources.tables import HASH_SCHEMA
 from tallyline.sources.text_files import read_line_files, write_line_files
+from tallyline.streaming import cli
 
 # Lines made up for the test: blanks, spaces, tabs, non-ASCII, a line with a comma and a repeat.
 LINES = ["first line", "", "   ", "\ttabbed\t", "naïve café 東京", "a,b", "first line", " lead", "trail  "]
@@ -45,3 +50,65 @@ def test_generator_is_deterministic_and_partition_free(spark):
     assert [r.line for r in a[:2]] == ["ID_a91867,199.14", "ID_590dd1,172.09"]
     assert all(r.line.startswith("ID_") and len(r.line.split(",")[0]) == 9 for r in a)
     assert generate_record_lines(spark, 0).count() == 0 and generate_record_lines(spark, -3).count() == 0
+
+
+def test_many_blocks_are_joined_without_broadcast(spark, scratch, monkeypatch):
+    monkeypatch.setattr(text_files, "FEW_BLOCKS", 2)
+    test_line_numbers_survive_split_files(spark, scratch)
+
+
+def test_generated_lines_match_the_landed_files(spark, small_tables):
+    found = generate_records(spark, small_tables).cache()
+    rows = spark.read.parquet(f"{small_tables}/amount_files.parquet").count()
+    assert [r.seq for r in found.orderBy("seq").collect()] == list(range(rows))
+    assert parse_lines(found, "line").where("error is not null or amount not between 0 and 255.15").isEmpty()
+    assert generate_records(spark, small_tables, seed=7, count=50).join(found, ["seq", "line"]).count() < 5
+
+
+class Reader:
+    """Stands in for a session and its stream reader: notes the options and opens no connection."""
+
+    def __init__(self, spark):
+        self.spark, self.options, self.readStream = spark, {}, self
+
+    def format(self, name):
+        self.options["format"] = name
+        return self
+
+    def option(self, key, value):
+        self.options[key] = value
+        return self
+
+    def load(self):
+        return self.spark.createDataFrame([("a line",)], "value string")
+
+
+def test_kafka_reader_subscribes_from_the_latest_offsets(spark):
+    reader = Reader(spark)
+    streams.kafka_messages(reader)
+    assert reader.options == {"format": "kafka", "kafka.bootstrap.servers": "localhost:9092", "subscribe": "test",
+                              "startingOffsets": "latest"}
+    streams.kafka_messages(reader, "b1:9,b2:9", "t", "earliest", {"maxOffsetsPerTrigger": "10"})
+    assert reader.options == {"format": "kafka", "kafka.bootstrap.servers": "b1:9,b2:9", "subscribe": "t",
+                              "startingOffsets": "earliest", "maxOffsetsPerTrigger": "10"}
+
+
+def test_socket_reader_connects_to_the_given_port(spark):
+    reader = Reader(spark)
+    assert [r.line for r in streams.socket_lines(reader, port=7777).collect()] == ["a line"]
+    assert reader.options == {"format": "socket", "host": "localhost", "port": 7777}
+
+
+def test_command_line_counts_landed_files_and_resumes(spark, scratch):
+    source, store = os.path.join(scratch, "in"), os.path.join(scratch, "store")
+    os.makedirs(source)
+    TableHashStore(f"{store}/hash").upsert(spark.createDataFrame([("words:count", "a", "7"), ("words:count", "q", "1")],
+                                                                  HASH_SCHEMA), 0)
+    arguments = ["files-word-count-hash", "--folder", source, "--store", f"table:{store}", "--trigger", "available-now",
+                 "--checkpoint", os.path.join(scratch, "ck"), "--resume", "--state-partitions", "2"]
+    for name, text in (("1.txt", "a b\n"), ("2.txt", "b\n")):
+        with open(os.path.join(source, name), "w") as file:
+            file.write(text)
+        cli.main(arguments)
+    entries = {r.field: r.value for r in TableHashStore(f"{store}/hash").read(spark).collect()}
+    assert entries == {"a": "8", "b": "2", "q": "1"}
