@@ -21,6 +21,7 @@ null language is ``und``.  Repeated rows count as often as they occur.
 
 from __future__ import annotations
 
+import zlib
 from collections import defaultdict
 
 import numpy as np
@@ -69,9 +70,12 @@ def phrase_keys(words: np.ndarray, language: int) -> list[np.ndarray]:
     return keys
 
 
-def marked(marks: np.ndarray | None, keys: np.ndarray) -> np.ndarray:
-    if marks is None:
-        return np.zeros(len(keys), bool)
+def unpacked(marks: bytes) -> np.ndarray:
+    """The bit table in ``marks``, which go to tasks compressed: few bits are set."""
+    return np.frombuffer(zlib.decompress(marks), np.uint8)
+
+
+def marked(marks: np.ndarray, keys: np.ndarray) -> np.ndarray:
     place = (keys >> np.uint64(64 - MARK_BITS)).astype(np.int64)
     return (marks[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool) & (keys != 0)
 
@@ -95,15 +99,16 @@ def read_words(documents: DataFrame) -> DataFrame:
     return map_arrow(documents, read, "shard int, lang string, words binary")
 
 
-def count_phrases(words: DataFrame, now: np.ndarray | None, before: np.ndarray | None, first_visit: bool) -> DataFrame:
+def count_phrases(words: DataFrame, now: bytes, before: bytes, first_visit: bool) -> DataFrame:
     """``key, n`` of the phrases that ``now`` makes worth counting and ``before`` didn't; words at the first visit."""
     def count(batches):
+        marks_now, marks_before = unpacked(now), unpacked(before)
         for batch in batches:
             for language, data in zip(batch.column("lang").to_pylist(), batch.column("words"), strict=True):
                 keys = phrase_keys(np.frombuffer(data.as_buffer(), "<u8"), xxhash.xxh64_intdigest(language.encode()))
                 found = [keys[0][keys[0] != 0]] if first_visit else []
                 for shorter, longer in zip(keys, keys[1:], strict=False):
-                    new, old = marked(now, shorter), marked(before, shorter)
+                    new, old = marked(marks_now, shorter), marked(marks_before, shorter)
                     found.append(longer[new[:-1] & new[1:] & ~(old[:-1] & old[1:]) & (longer != 0)])
                 key, n = np.unique(np.concatenate(found), return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(n)], ["key", "n"])
@@ -111,7 +116,7 @@ def count_phrases(words: DataFrame, now: np.ndarray | None, before: np.ndarray |
     return map_arrow(words, count, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
 
 
-def mark_frequent(counts: DataFrame, threshold: int) -> np.ndarray:
+def mark_frequent(counts: DataFrame, threshold: int) -> bytes:
     """A table of 2^26 bits, 8 MB at every size of the corpus, with a bit for each key counted ``threshold`` times."""
     bit = F.shiftrightunsigned("key", 64 - MARK_BITS)
     rows = (counts.where(F.col("n") >= threshold).select(F.shiftright(bit, 15).alias("part"), bit.bitwiseAND(F.lit(32767)).alias("bit"))
@@ -119,28 +124,29 @@ def mark_frequent(counts: DataFrame, threshold: int) -> np.ndarray:
     marks = np.zeros(1 << MARK_BITS - 3, np.uint8)
     for row in rows:
         marks[row["part"] << 12:(row["part"] + 1) << 12] = np.frombuffer(row["bits"], np.uint8)
-    return marks
+    return zlib.compress(marks.tobytes(), 1)
 
 
-def frequent_keys(words: DataFrame, threshold: int) -> np.ndarray:
+def frequent_keys(words: DataFrame, threshold: int) -> bytes:
     """Marks of all words and phrases that occur ``threshold`` times, found by scanning the shards in a circle."""
-    counts, marks, seen, step = None, None, {}, 0
-    while step < SHARDS or any(not np.array_equal(seen[k], marks) for k in range(SHARDS)):
+    nothing = zlib.compress(bytes(1 << MARK_BITS - 3), 1)
+    counts, marks, seen, step = None, nothing, {}, 0
+    while step < SHARDS or any(seen[k] != marks for k in range(SHARDS)):
         shard = step % SHARDS
-        if shard not in seen or not np.array_equal(seen[shard], marks):
-            new = count_phrases(words.where(F.col("shard") == shard), marks, seen.get(shard), shard not in seen)
+        if seen.get(shard) != marks:
+            new = count_phrases(words.where(F.col("shard") == shard), marks, seen.get(shard, nothing), shard not in seen)
             counts = stored(new if counts is None else counts.unionAll(new).groupBy("key").agg(F.sum("n").alias("n")), "counts",
                             instead_of=counts)
-            seen[shard] = marks if marks is not None else np.zeros(1 << MARK_BITS - 3, np.uint8)
+            seen[shard] = marks
             marks = mark_frequent(counts, threshold)
         step += 1
     return marks
 
 
-def name_phrases(documents: DataFrame, marks: np.ndarray, threshold: int) -> DataFrame:
+def name_phrases(documents: DataFrame, marks: bytes, threshold: int) -> DataFrame:
     """``lang, phrase, size, n`` of the words and phrases in ``marks`` that occur ``threshold`` times, counted by their text."""
     def name(batches):
-        word_keys = kept_in_worker(WordKeys, ())
+        word_keys, frequent = kept_in_worker(WordKeys, ()), unpacked(marks)
         for batch in batches:
             by_language = defaultdict(list)
             for language, text in zip(batch.column("lang").to_pylist(), batch.column("text").cast(pa.binary()).to_pylist(),
@@ -152,7 +158,7 @@ def name_phrases(documents: DataFrame, marks: np.ndarray, threshold: int) -> Dat
                 keys = phrase_keys(np.fromiter(map(word_keys.__getitem__, words), "<u8", len(words)),
                                    xxhash.xxh64_intdigest(language.encode()))
                 for size, of_size in enumerate(keys, 1):
-                    places = np.flatnonzero(marked(marks, of_size))
+                    places = np.flatnonzero(marked(frequent, of_size))
                     _, first, n = np.unique(of_size[places], return_index=True, return_counts=True)
                     phrases = [b" ".join(words[p:p + size]) for p in places[first].tolist()]
                     yield pa.RecordBatch.from_arrays(
