@@ -23,6 +23,7 @@ from __future__ import annotations
 
 import zlib
 from collections import defaultdict
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -38,15 +39,16 @@ from tallyline.sources.tables import read_table
 TO_PIECES = bytes(0xFF if b in b".,;:!?\n\x0b\x0c\r" else 32 if b == 9 else b for b in bytes(range(256)).lower())
 SHARDS = 3
 MARK_BITS = 26
+SLICE_BYTES = 1_000_000
 LONGEST = 4
 STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
 class WordKeys(dict):
-    """A word's 64-bit key, 0 for the end of a piece; forgets all words beyond a million."""
+    """A word's 64-bit key, 0 for the end of a piece; forgets all words beyond some hundred thousand."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 1_000_000:
+        if len(self) > 250_000:
             self.clear()
         key = self[word] = 0 if word == b"\xff" else xxhash.xxh64_intdigest(word, 7) | 1
         return key
@@ -96,7 +98,7 @@ def read_words(documents: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_pydict({"shard": pa.array([number % SHARDS], pa.int32()), "lang": [language],
                                                   "words": pa.array([np.concatenate(words).tobytes()], pa.binary())})
 
-    return map_arrow(documents, read, "shard int, lang string, words binary")
+    return map_arrow(documents, read, "shard int, lang string, words binary", SLICE_BYTES)
 
 
 def count_phrases(words: DataFrame, now: bytes, before: bytes, first_visit: bool) -> DataFrame:
@@ -116,29 +118,37 @@ def count_phrases(words: DataFrame, now: bytes, before: bytes, first_visit: bool
     return map_arrow(words, count, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
 
 
-def mark_frequent(counts: DataFrame, threshold: int) -> bytes:
-    """A table of 2^26 bits, 8 MB at every size of the corpus, with a bit for each key counted ``threshold`` times."""
+def add_marks(marks: bytes, new: DataFrame, earlier: list[DataFrame], threshold: int) -> bytes:
+    """``marks`` with a bit for each key of ``new`` that now has ``threshold`` occurrences.
+
+    The table has 2^26 bits, 8 MB at every size of the corpus.  Only keys that were just counted can
+    have become frequent, so of the counts of ``earlier`` scans only theirs are added up.
+    """
+    counts = new
+    if earlier:
+        again = reduce(DataFrame.unionAll, earlier).join(new.select("key"), "key", "left_semi")
+        counts = new.unionAll(again).groupBy("key").agg(F.sum("n").alias("n"))
     bit = F.shiftrightunsigned("key", 64 - MARK_BITS)
     rows = (counts.where(F.col("n") >= threshold).select(F.shiftright(bit, 15).alias("part"), bit.bitwiseAND(F.lit(32767)).alias("bit"))
             .groupBy("part").agg(F.bitmap_construct_agg("bit").alias("bits")).collect())
-    marks = np.zeros(1 << MARK_BITS - 3, np.uint8)
+    table = unpacked(marks).copy()
     for row in rows:
-        marks[row["part"] << 12:(row["part"] + 1) << 12] = np.frombuffer(row["bits"], np.uint8)
-    return zlib.compress(marks.tobytes(), 1)
+        table[row["part"] << 12:(row["part"] + 1) << 12] |= np.frombuffer(row["bits"], np.uint8)
+    return zlib.compress(table.tobytes(), 1)
 
 
 def frequent_keys(words: DataFrame, threshold: int) -> bytes:
     """Marks of all words and phrases that occur ``threshold`` times, found by scanning the shards in a circle."""
     nothing = zlib.compress(bytes(1 << MARK_BITS - 3), 1)
-    counts, marks, seen, step = None, nothing, {}, 0
+    counts, marks, seen, step = [], nothing, {}, 0
     while step < SHARDS or any(seen[k] != marks for k in range(SHARDS)):
         shard = step % SHARDS
         if seen.get(shard) != marks:
             new = count_phrases(words.where(F.col("shard") == shard), marks, seen.get(shard, nothing), shard not in seen)
-            counts = stored(new if counts is None else counts.unionAll(new).groupBy("key").agg(F.sum("n").alias("n")), "counts",
-                            instead_of=counts)
+            new = stored(new, "counts")
             seen[shard] = marks
-            marks = mark_frequent(counts, threshold)
+            marks = add_marks(marks, new, counts, threshold)
+            counts.append(new)
         step += 1
     return marks
 
@@ -165,7 +175,8 @@ def name_phrases(documents: DataFrame, marks: bytes, threshold: int) -> DataFram
                         [pa.array([language] * len(n), pa.string()), pa.array(phrases, pa.binary()).cast(pa.string()),
                          pa.array(np.full(len(n), size, np.int32)), pa.array(n)], ["lang", "phrase", "size", "n"])
 
-    return (map_arrow(documents, name, "lang string, phrase string, size int, n bigint").groupBy("lang", "phrase", "size")
+    return (map_arrow(documents, name, "lang string, phrase string, size int, n bigint", SLICE_BYTES)
+            .groupBy("lang", "phrase", "size")
             .agg(F.sum("n").alias("n")).where(F.col("n") >= threshold))
 
 

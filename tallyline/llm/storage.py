@@ -6,7 +6,6 @@ import sys
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from types import ModuleType
-from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,8 +14,6 @@ from pyspark.sql import functions as F
 from tallyline.session import ship_with_tasks, work_folder
 
 BATCH_BYTES = 4_000_000
-#: Where ``stored`` wrote its results.
-FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 @contextmanager
@@ -34,22 +31,16 @@ def small_batches(spark: SparkSession, most_bytes: int = BATCH_BYTES) -> Iterato
             spark.conf.set(key, before)
 
 
-def stored(df: DataFrame, purpose: str, instead_of: DataFrame | None = None) -> DataFrame:
+def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` to a new Parquet folder under the shared checkpoint folder and read it back.
 
     Cuts the lineage, survives lost executors, and gives the planner the true
     size of the table, so that it broadcasts small ones and shuffles large ones.
-    The folder of ``instead_of``, an earlier result of this function, is removed then.
     """
     spark, path = df.sparkSession, work_folder(df.sparkSession, purpose)
     with small_batches(spark):
         df.write.parquet(path)
-    if instead_of is not None:
-        old = spark._jvm.org.apache.hadoop.fs.Path(FOLDERS[instead_of])
-        old.getFileSystem(spark._jsc.hadoopConfiguration()).delete(old, True)
-    found = spark.read.schema(df.schema).parquet(path)
-    FOLDERS[found] = path
-    return found
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def text_digest() -> Column:
