@@ -51,7 +51,7 @@ class WordIds(dict):
 class TextEncoder:
     """Encodes texts to arrays of ids; ``definition`` is the text of a tokenizer file."""
 
-    def __init__(self, definition: str, limit: int = 1_000_000):
+    def __init__(self, definition: str, limit: int = 200_000):
         about = json.loads(definition)
         self.tokenizer = Tokenizer.from_str(definition)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
