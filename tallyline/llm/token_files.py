@@ -60,7 +60,11 @@ def unpack(control: bytes, data: bytes, count: int) -> np.ndarray:
     return out
 
 
-def encode_documents(documents: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
+def new_encoder(settings: tuple[str, int]) -> TextEncoder:
+    return TextEncoder(*settings)
+
+
+def encode_documents(documents: DataFrame, tokenizer_file: str, end_id: int, remembered: int = 200_000) -> DataFrame:
     """``doc_id, ids, counts``: the ids of each text and the end id, as little-endian bytes of fixed width.
 
     Each task adds one row with ``counts`` alone: how often it used each id.
@@ -69,7 +73,7 @@ def encode_documents(documents: DataFrame, tokenizer_file: str, end_id: int) ->
         definition = file.read()
 
     def encode(batches):
-        encoder, total = kept_in_worker(TextEncoder, definition), np.zeros(0, np.int64)
+        encoder, total = kept_in_worker(new_encoder, (definition, remembered)), np.zeros(0, np.int64)
         end = np.array([end_id], encoder.dtype).tobytes()
         for batch in batches:
             ids = [encoder.encode(t).tobytes() + end for t in batch.column("text").to_pylist()]
@@ -94,10 +98,11 @@ def id_width(tokenizer_file: str) -> np.dtype:
         return TextEncoder(file.read()).dtype
 
 
-def write_token_files(documents: DataFrame, folder: str, tokenizer_file: str, end_id: int) -> None:
+def write_token_files(documents: DataFrame, folder: str, tokenizer_file: str, end_id: int,
+                      remembered: int = 200_000) -> None:
     """Encode ``documents`` (``doc_id, text``) into a new ``folder``."""
     dtype = id_width(tokenizer_file)
-    encoded = stored(encode_documents(documents, tokenizer_file, end_id), "ids")
+    encoded = stored(encode_documents(documents, tokenizer_file, end_id, remembered), "ids")
     # One number per vocabulary entry at most, so the code table fits the driver and every task.
     counts = encoded.select(F.inline("counts")).groupBy("id").agg(F.sum("n").alias("n")).collect()
     counts.sort(key=lambda r: (-r["n"], r["id"]))
@@ -178,15 +183,18 @@ def checksum(ids: np.ndarray) -> tuple[int]:
     return (zlib.crc32(ids.astype("<u4").tobytes()),)
 
 
-def tokenize_corpus(documents: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
-    """Write ``documents`` to token files in the shared folder and return each document's place, size and checksum."""
+def tokenize_corpus(documents: DataFrame, tokenizer_file: str, end_id: int, remembered: int = 200_000) -> DataFrame:
+    """Write ``documents`` to token files in the shared folder and return each document's place, size and checksum.
+
+    A worker process keeps the ids of ``remembered`` pieces of text: more take memory and save time.
+    """
     spark = documents.sparkSession
     folder = work_folder(spark, "token-files")
-    write_token_files(documents, folder, tokenizer_file, end_id)
+    write_token_files(documents, folder, tokenizer_file, end_id, remembered)
     return read_token_files(spark, folder, checksum, "ids_crc32 bigint")
 
 
 def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents with the lower-casing word tokenizer of ``TOKENIZER_DIR``; id 2 ends a document."""
     tokenizer_file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return tokenize_corpus(read_table(spark, tables_dir, "documents"), tokenizer_file, end_id=2)
+    return tokenize_corpus(read_table(spark, tables_dir, "documents"), tokenizer_file, end_id=2, remembered=1_000_000)
