@@ -1,25 +1,28 @@
 """Finding secrets: fixed rules, and a small character network for what the rules miss.
 
 The rules find assigned passwords and tokens, access keys and long hexadecimal
-strings.  Every other run of 16 or more characters that secrets are made of is
-a candidate.  The network looks at it and at the characters around it: filters
-over five neighbouring characters, the strongest answer of each, and a linear
-unit.  It learns from the candidates of the corpus, those that the rules found
-being the positive ones; each of these is also shown in the surroundings of an
-ordinary one, so that the string itself must tell.  On findings held back, the score is
-turned into a probability, and the threshold is the highest that still finds
-the wanted share of them.
+strings.  Candidates for the network are all runs of 8 or more characters that
+secrets are made of, but for plain words of up to 16 letters.  The network looks
+at a candidate and at the characters around it: filters over five neighbouring
+characters, the strongest answer of each, and a linear unit.  A long candidate is
+seen in several views; the one most like a secret counts.
+
+The network is fitted on labelled findings of many kinds (``secret_kinds``), so
+that it judges a text in the same way whatever else is in the table.  On
+findings held back, the score is turned into a probability, and the threshold is
+the highest that still finds the wanted share of the secrets.  What the rules
+found is judged too, which tells likely secrets from harmless ones.
 
 All places are code points of the whole text, ends exclusive.  Null texts are
-empty.  If the corpus has too few candidates of either kind to learn from, only
-the rules speak.
+empty.  Found secrets are not stored anywhere, only their places are returned.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Collection
 from dataclasses import dataclass
-from itertools import cycle
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,26 +30,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.llm.linear import sigmoid
-from tallyline.llm.storage import map_arrow, stored
+from tallyline.llm.secret_kinds import HARMLESS, SECRETS, labelled_findings
+from tallyline.llm.storage import map_arrow
 from tallyline.sources.tables import read_table
 
 KINDS = ["assign", "access", "hex", "model"]
 ASSIGN = re.compile(r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.A)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_.=-]{16,}")
-#: Bytes of hexadecimal digits as h, others of candidates as c: shows at once whether a text can have a long run.
-RUNS = bytes(104 if chr(b) in "0123456789abcdef" else 99 if b < 128 and CANDIDATE.match(chr(b) * 16) else 32
-             for b in range(256))
-ANY = bytes.maketrans(b"h", b"c")
+CANDIDATE = re.compile(rb"(?<![A-Za-z0-9+/_.=-])(?![A-Z]?[a-z]{0,15}[+/_.=-]?(?![A-Za-z0-9+/_.=-]))[A-Za-z0-9+/_.=-]{8,}")
+#: Bytes of hexadecimal digits as h, others as blanks: shows at once whether a text can have a long run.
+RUNS = bytes(104 if chr(b) in "0123456789abcdef" else 32 for b in range(256))
 
-AROUND, INSIDE = 12, 48  # characters of context on each side, and of the candidate in one view
+AROUND, INSIDE = 12, 32  # characters of context on each side, and of the candidate in one view
 WIDTH = 5
+ROWS = 4096  # views judged at once
 #: Classes of characters, telling for random strings; 0 is beyond the text.
 CLASSES = ["", "0123456789", "aeiou", "bcdf", "ghjklmnpqrstvwxyz", "ABCDEF", "GHIJKLMNOPQRSTUVWXYZ", "=", ":", "\"'", ".",
            "-_", "/+", "@", " \t\n\r"]
-CLASS_OF = {c: k for k, members in enumerate(CLASSES) for c in members}
 OTHER = len(CLASSES)
+CLASS_OF = bytes(next((k for k, members in enumerate(CLASSES) if b and chr(b) in members), OTHER if b else 0)
+                 for b in range(256))
+SPAN_TYPE = "array<struct<start: bigint, kind: int, end: bigint, chance: double>>"
 N_CODES = 2 * (OTHER + 1)  # the same classes again for characters inside the candidate
 
 
@@ -62,25 +67,32 @@ def rule_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
-def candidates(text: str, spans: list[tuple[int, int, int]]) -> list[dict]:
-    """All candidates with their surroundings; ``ruled`` if a rule's finding overlaps."""
-    if b"c" * 16 not in text.encode().translate(RUNS).translate(ANY):
-        return []
-    return [{"start": a, "end": b, "before": text[max(0, a - AROUND):a], "text": m[0], "after": text[b:b + AROUND],
-             "ruled": any(s < b and a < e for s, _, e in spans)}
-            for m in CANDIDATE.finditer(text) for a, b in [m.span()]]
+def joined(texts: list[str]) -> tuple[bytes, np.ndarray]:
+    """All texts with one byte for each code point, so far apart that no view reaches the next; and where each starts."""
+    data = [t.encode("ascii", "replace").replace(b"\0", b"?") for t in texts]
+    starts = np.cumsum([AROUND, *(len(d) + AROUND for d in data)])[:-1]
+    gap = bytes(AROUND)
+    return gap + gap.join(data) + bytes(AROUND + INSIDE), starts
 
 
-def views(before: str, text: str, after: str) -> np.ndarray:
-    """Character codes of a candidate; a long one takes several rows, side by side."""
-    rows = []
-    for k in range(0, len(text), INSIDE):
-        part = text[k:k + INSIDE]
-        left, right = (text[max(0, k - AROUND):k] or before), (text[k + INSIDE:k + INSIDE + AROUND] or after)
-        codes = [0] * (AROUND - len(left)) + [CLASS_OF.get(c, OTHER) for c in left]
-        codes += [CLASS_OF.get(c, OTHER) + OTHER + 1 for c in part] + [CLASS_OF.get(c, OTHER) for c in right]
-        rows.append(codes + [0] * (2 * AROUND + INSIDE - len(codes)))
-    return np.array(rows, dtype=np.int64)
+def candidates(data: bytes) -> np.ndarray:
+    """Start and end of every candidate, in order."""
+    return np.array([m.span() for m in CANDIDATE.finditer(data)], dtype=np.int64).reshape(-1, 2)
+
+
+def views(data: bytes, spans: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First character of each view of each candidate, and the number of the candidate."""
+    count = -(-(spans[:, 1] - spans[:, 0]) // INSIDE)
+    owner = np.repeat(np.arange(len(spans)), count)
+    return spans[owner, 0] + INSIDE * (np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count)), owner
+
+
+def character_codes(classes: np.ndarray, first: np.ndarray, spans: np.ndarray) -> np.ndarray:
+    """A row of character codes for each view that starts at ``first`` in the candidate ``spans``."""
+    at = first[:, None] + np.arange(-AROUND, INSIDE + AROUND)
+    start, end = spans[:, :1], spans[:, 1:]
+    codes = classes[np.minimum(at, len(classes) - 1)] + (OTHER + 1) * ((at >= start) & (at < end))
+    return np.where((at >= start - AROUND) & (at < end + AROUND), codes, 0)
 
 
 @dataclass
@@ -109,13 +121,23 @@ class CharacterNetwork:
     def probability(self, codes: np.ndarray) -> np.ndarray:
         return sigmoid(self.scale * self.score(codes) + self.shift)
 
+    def judge(self, data: bytes, spans: np.ndarray) -> np.ndarray:
+        """How likely each candidate is a secret, by its most telling view."""
+        classes = np.frombuffer(data.translate(CLASS_OF), np.uint8)
+        first, owner = views(data, spans)
+        best = np.zeros(len(spans))
+        for k in range(0, len(first), ROWS):
+            part = owner[k:k + ROWS]
+            np.maximum.at(best, part, self.probability(character_codes(classes, first[k:k + ROWS], spans[part])))
+        return best
+
 
-def fit_network(codes: np.ndarray, y: np.ndarray, *, filters: int = 16, epochs: int = 30, batch: int = 128,
+def fit_network(codes: np.ndarray, y: np.ndarray, *, filters: int = 16, epochs: int = 15, batch: int = 128,
                 rate: float = 0.01, seed: int = 0) -> CharacterNetwork:
     """Adam on the log loss; both classes weigh the same."""
     rng = np.random.default_rng(seed)
-    net = CharacterNetwork(rng.normal(0, 0.3, (WIDTH, N_CODES, filters)), np.zeros(filters),
-                           rng.normal(0, 0.3, filters), 0.0)
+    net = CharacterNetwork(rng.normal(0, 0.3, (WIDTH, N_CODES, filters)).astype(np.float32),
+                           np.zeros(filters, np.float32), rng.normal(0, 0.3, filters), 0.0)
     theta = [net.filters, net.bias, net.out, np.zeros(1)]
     moments = [(np.zeros_like(t), np.zeros_like(t)) for t in theta]
     weight = np.where(y == 1, 0.5 / y.mean(), 0.5 / (1 - y.mean()))
@@ -127,9 +149,10 @@ def fit_network(codes: np.ndarray, y: np.ndarray, *, filters: int = 16, epochs:
             hidden = np.maximum(answers, 0)
             wrong = weight[rows] * (sigmoid(hidden @ net.out + net.out_bias) - y[rows]) / len(rows)
             back = wrong[:, None] * net.out * (answers > 0)
-            slope = np.zeros_like(net.filters)
-            for k in range(WIDTH):  # only the strongest place of a filter passes the error on
-                np.add.at(slope[k], (np.take_along_axis(codes[rows], at + k, axis=1), np.arange(filters)), back)
+            # Only the strongest place of a filter passes the error on.
+            cells = [np.take_along_axis(codes[rows], at + k, axis=1) * filters + np.arange(filters) for k in range(WIDTH)]
+            slope = np.stack([np.bincount(c.ravel(), back.ravel(), N_CODES * filters) for c in cells]).reshape(
+                net.filters.shape)
             for t, g, (m, v) in zip(theta, (slope, back.sum(axis=0), hidden.T @ wrong, wrong.sum(keepdims=True)), moments,
                                     strict=True):
                 m += 0.1 * (g - m)
@@ -152,80 +175,71 @@ def calibrate(net: CharacterNetwork, codes: np.ndarray, y: np.ndarray, recall: f
     net.threshold = float(positive[int((1 - recall) * len(positive))])
 
 
-def learn(findings: list[dict], recall: float, least: int = 50) -> CharacterNetwork | None:
-    """Fit on candidates marked ``ruled`` or not; every fourth of either is held back for calibration.
-
-    None if there are fewer than ``least`` of either: too few to set a threshold by.
-    """
-    by_label = [[f for f in findings if f["ruled"] == ruled] for ruled in (True, False)]
-    if min(map(len, by_label)) < least:
-        return None
-    held = [f for group in by_label for f in group[3::4]]
-    fit = [f for group in by_label for k, f in enumerate(group) if k % 4 != 3]
-
-    def shown(rows):
-        shown_rows = [(views(f["before"], f["text"], f["after"])[:1], f["ruled"]) for f in rows]
-        ordinary = cycle([f for f in rows if not f["ruled"]])
-        shown_rows += [(views(o["before"], f["text"], o["after"])[:1], True)
-                       for f, o in zip([f for f in rows if f["ruled"]], ordinary, strict=False)]
-        return np.concatenate([v for v, _ in shown_rows]), np.array([float(r) for _, r in shown_rows])
-
-    net = fit_network(*shown(fit))
-    calibrate(net, *shown(held), recall)
+@lru_cache(maxsize=4)
+def learn(recall: float = 0.98, kinds: Collection[str] = (*SECRETS, *HARMLESS), each: int = 400) -> CharacterNetwork:
+    """Fit on ``each`` labelled findings of all ``kinds``; every fourth is held back for calibration."""
+    findings = labelled_findings(kinds, each)
+    data, starts = joined([before + text + after for before, text, after, _ in findings])
+    begin = starts + [len(before) for before, *_ in findings]
+    spans = np.column_stack([begin, begin + [len(text) for _, text, *_ in findings]])
+    first, owner = views(data, spans)
+    codes = character_codes(np.frombuffer(data.translate(CLASS_OF), np.uint8), first, spans[owner])
+    secret, held = np.array([float(f[3]) for f in findings])[owner], owner % 4 == 3
+    net = fit_network(codes[~held], secret[~held])
+    calibrate(net, codes[held], secret[held], recall)
     return net
 
 
-def scan_texts(documents: DataFrame) -> DataFrame:
-    """``doc_id, spans, candidates`` of every whole text; ``spans`` are the rules' findings."""
-    def scan(batches):
-        for batch in batches:
-            texts = [t or "" for t in batch.column("text").to_pylist()]
-            spans = [rule_spans(t) for t in texts]
-            yield pa.RecordBatch.from_arrays([
-                batch.column("doc_id"),
-                pa.array([[{"start": s, "kind": k, "end": e} for s, k, e in found] for found in spans], SPANS),
-                pa.array([candidates(t, found) for t, found in zip(texts, spans, strict=True)], CANDIDATES),
-            ], ["doc_id", "spans", "candidates"])
+def overlapping(found: np.ndarray, spans: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The range of ``spans`` (in order, apart from each other) that each of ``found`` overlaps."""
+    return np.searchsorted(spans[:, 1], found[:, 0], "right"), np.searchsorted(spans[:, 0], found[:, 1], "left")
+
 
-    return map_arrow(documents.select("doc_id", "text"), scan, f"doc_id bigint, spans {SPAN_TYPE}, candidates array<struct<"
-                     "start: bigint, end: bigint, before: string, text: string, after: string, ruled: boolean>>")
+def scan(texts: list[str], net: CharacterNetwork) -> tuple[pa.Array, pa.Array]:
+    """For each text the rules' findings with their chance to be secrets, and what the network adds."""
+    data, starts = joined(texts)
+    ruled = [rule_spans(t) for t in texts]
+    counts = np.array([len(r) for r in ruled], dtype=np.int64)
+    rules = np.array([s for r in ruled for s in r], dtype=np.int64).reshape(-1, 3)
+    offset = np.repeat(starts, counts)
+    found = rules[:, ::2] + offset[:, None]
 
+    spans = candidates(data)
+    chance = net.judge(data, spans)
+    low, high = overlapping(found, spans)
+    ranges = np.column_stack([low, high]).ravel()
+    best = np.maximum.reduceat(np.append(chance, [0, 0]), ranges)[::2] if len(found) else np.zeros(0)
+    covered = np.zeros(len(spans) + 1, dtype=np.int64)
+    np.add.at(covered, low, 1)
+    np.add.at(covered, high, -1)
+    new = (np.cumsum(covered)[:-1] == 0) & (chance >= net.threshold)
+    text_of = np.searchsorted(starts, spans[new, 0], "right") - 1
+    added = spans[new] - starts[text_of][:, None]
 
-SPAN_TYPE = "array<struct<start: bigint, kind: int, end: bigint>>"
-SPANS = pa.list_(pa.struct([("start", pa.int64()), ("kind", pa.int32()), ("end", pa.int64())]))
-CANDIDATES = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("before", pa.string()), ("text", pa.string()),
-                                 ("after", pa.string()), ("ruled", pa.bool_())]))
+    def lists(counts, start, kind, end, chance):
+        fields = [pa.array(start), pa.array(kind, pa.int32()), pa.array(end), pa.array(chance, pa.float64())]
+        return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *counts]), pa.int32()),
+                                        pa.StructArray.from_arrays(fields, ["start", "kind", "end", "chance"]))
 
+    return (lists(counts, *rules.T, np.where(low < high, best, 0)),
+            lists(np.bincount(text_of, minlength=len(texts)), added[:, 0], np.full(len(added), 3), added[:, 1], chance[new]))
 
-def find_secrets(documents: DataFrame, recall: float = 0.98, sample_rows: int = 2000) -> DataFrame:
+
+def find_secrets(documents: DataFrame, recall: float = 0.98) -> DataFrame:
     """``doc_id, spans, added`` of every row of ``documents`` (``doc_id, text``).
 
-    ``spans`` are the rules' findings and ``added`` the network's, which
-    overlap none of them.  The network is fitted on at most ``sample_rows``
-    candidates of either label.
+    ``spans`` are the rules' findings and ``added`` the network's, which overlap
+    none of them; both with the network's ``chance`` that it is a secret.
+    ``recall`` is the share of secrets that the network's threshold has to find.
     """
-    scanned = stored(scan_texts(documents), "candidates")
-    each = scanned.select("doc_id", F.inline("candidates"))
-    findings = []
-    for ruled in (True, False):
-        sample = each.where(F.col("ruled") == ruled).orderBy(F.xxhash64("doc_id", "start", "text"), "doc_id", "start")
-        findings += [r.asDict() for r in sample.limit(sample_rows).collect()]
-    net = learn(findings, recall)
+    net = learn(recall)
 
     def judge(batches):
         for batch in batches:
-            rows = [[c for c in found if not c["ruled"]] for found in batch.column("candidates").to_pylist()]
-            codes = [views(c["before"], c["text"], c["after"]) for found in rows for c in found]
-            hits = iter([])
-            if codes and net:
-                best = np.maximum.reduceat(net.probability(np.concatenate(codes)),
-                                           np.cumsum([0, *map(len, codes[:-1])]))
-                hits = iter(best >= net.threshold)
-            added = [[{"start": c["start"], "kind": 3, "end": c["end"]} for c in found if next(hits, False)] for found in rows]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("spans"), pa.array(added, SPANS)],
-                                             ["doc_id", "spans", "added"])
-
-    return map_arrow(scanned, judge, f"doc_id bigint, spans {SPAN_TYPE}, added {SPAN_TYPE}")
+            found = scan([t or "" for t in batch.column("text").to_pylist()], net)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *found], ["doc_id", "spans", "added"])
+
+    return map_arrow(documents.select("doc_id", "text"), judge, f"doc_id bigint, spans {SPAN_TYPE}, added {SPAN_TYPE}")
 
 
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,13 +3,15 @@
 import hashlib
 import re
 from collections import Counter
+from time import perf_counter
 
 import numpy as np
 import pytest
 
 from tallyline.llm.chat import conversation_digests, format_conversations
 from tallyline.llm.line_quality import document_line_quality, fit_from_texts, judge_lines, line_features
-from tallyline.llm.secret_scan import document_secrets, find_secrets, learn, rule_spans, views
+from tallyline.llm.secret_kinds import HARMLESS, SECRETS, labelled_findings
+from tallyline.llm.secret_scan import document_secrets, find_secrets, learn, rule_spans, scan
 from tallyline.llm.site_quality import document_quality, drop_bad
 from tallyline.llm.toxicity import document_toxicity, features, fit_chain, score_toxicity
 from tallyline.llm.url_filter import SITE_RULES, VOCABULARY, judge_urls
@@ -156,16 +158,38 @@ def test_secret_rules(spark, data_root):
     assert document_secrets(spark, f"{data_root}/odd").where("spans is null").count() == 0
 
 
-def test_secret_network_finds_strings_like_the_known_ones():
-    rng = np.random.default_rng(1)
-    letters = np.array(list("abcdefghijklmnopqrstuvwxyz")), np.array(list("0123456789abcdef"))
-    made_up = [("".join(rng.choice(letters[k % 2], 24)), bool(k % 2)) for k in range(800)]  # words and random strings
-    findings = [{"start": k, "end": k + 24, "before": "token = " if r else "the word ", "text": t, "after": " and", "ruled": r}
-                for k, (t, r) in enumerate(made_up[:600])]
-    net = learn(findings, recall=0.98)
-    scores = [(net.probability(views("the word ", t, " and"))[0] >= net.threshold, r) for t, r in made_up[600:]]
-    assert sum(found for found, r in scores if r) >= 90 and sum(found for found, r in scores if not r) <= 5
-    assert learn(findings[:20], recall=0.98) is None
+def found_by(network, findings):
+    """Which of these findings, each in a text of its own, the network takes for a secret."""
+    added = scan([before + text + after for before, text, after, _ in findings], network)[1].to_pylist()
+    return [any(s["start"] <= len(before) < s["end"] for s in spans)
+            for (before, *_), spans in zip(findings, added, strict=True)]
+
+
+def test_secret_network_finds_kinds_it_has_not_seen():
+    unseen = ["hosting token", "chat token", "payment key"]
+    network = learn(kinds=tuple(k for k in (*SECRETS, *HARMLESS) if k not in unseen))
+    for kind in unseen:
+        assert np.mean(found_by(network, labelled_findings([kind], 200, seed=1))) >= 0.9
+    assert np.mean(found_by(network, labelled_findings(list(HARMLESS), 100, seed=1))) <= 0.01
+
+
+def test_secrets_in_one_text_and_in_many_are_the_same(spark):
+    # All credentials here are made up for the test.
+    texts = ["pwd: Xk39fLq8zT", "é gh_R7tq0ZbX2mLw9KdYc4VnE8sJ1uHa and www.example.com/a/b.html", "password=Xk39fLq8zT", None, ""]
+    alone = [scan([t or ""], learn()) for t in texts]
+    rows = find_secrets(documents(spark, texts * 3)).orderBy("doc_id").collect()
+    places = [[(s["start"], s["end"]) for s in r["added"]] for r in rows]
+    assert places == [[(s["start"], s["end"]) for s in added.to_pylist()[0]] for _, added in alone] * 3
+    assert places[:5] == [[(5, 15)], [(2, 33)], [], [], []]
+    assert rows[2]["spans"][0]["chance"] >= learn().threshold  # what a rule found is judged too
+
+
+def test_long_lists_of_checksums_take_little_time():
+    text = "\n".join(f"{k:040x}" for k in range(40_000))
+    start = perf_counter()
+    spans, added = scan([text], learn())
+    assert len(spans.to_pylist()[0]) == 40_000 and not added.to_pylist()[0]
+    assert perf_counter() - start < 15
 
 
 @pytest.mark.parametrize("text", ["secret" * 1000, "g" * 100_000, "=" * 5000])
