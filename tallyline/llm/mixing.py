@@ -10,7 +10,7 @@ next.  So both totals of a source stay what they were expected to be.
 
 The documents of a source are dealt to groups of bounded size, each of which
 leaves at most two undecided.  Those of all groups meet again in the next
-level, until one group is left.  There, the last few documents are kept back for
+level, until one group is left.  There, a few documents of all sizes are kept back for
 the landing: of all ways to take or leave them and the undecided two, the one
 whose totals come closest is taken.  Random numbers depend on seed, source, ids and texts only.
 
@@ -68,18 +68,26 @@ def source_targets(sizes: DataFrame, most_copies: int = MOST_COPIES) -> DataFram
     return ranked.select("source", "source_size", F.least(cap.cast("double"), F.lit(level) * weight).alias("target"))
 
 
+def of_all_sizes(size: np.ndarray, chance: np.ndarray) -> np.ndarray:
+    """The places of up to ``LANDING`` undecided documents, evenly from the smallest to the largest."""
+    undecided = np.flatnonzero((chance > SURE) & (chance < 1 - SURE))
+    count = min(LANDING, len(undecided))
+    by_size = undecided[np.argsort(size[undecided], kind="stable")]
+    return by_size[np.arange(count) * (len(undecided) - 1) // max(1, count - 1)]
+
+
 def flight(size: np.ndarray, chance: np.ndarray, rng: np.random.Generator, land: bool) -> np.ndarray:
     """Move ``chance`` to 0 and 1, at most two of them left between; with ``land``, none."""
-    last = len(size) - LANDING if land else len(size)
+    kept = set(of_all_sizes(size, chance).tolist()) if land else set()
     s, p = size.astype(float).tolist(), chance.tolist()
     luck = rng.random(len(p)).tolist()
     active: list[int] = []
-    for k in range(len(p)):
+    for k in sorted(range(len(p)), key=kept.__contains__):
         if not SURE < p[k] < 1 - SURE:
             p[k] = float(round(p[k]))
             continue
         active.append(k)
-        if k >= last or len(active) < 3:
+        if k in kept or len(active) < 3:
             continue
         a, b, c = active
         u = (s[c] - s[b], s[a] - s[c], s[b] - s[a])
