@@ -16,6 +16,7 @@ rule and no soft term fits.  Null addresses are allowed.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from pathlib import Path
 
 import ahocorasick
 import pyarrow as pa
@@ -26,18 +27,24 @@ from tallyline.llm.storage import map_arrow
 from tallyline.sources.tables import read_table
 
 STRICT, SOFT = "strict", "soft"
-#: Term to its weight.  Soft terms are innocent alone and telling together.
-VOCABULARY = {
-    **dict.fromkeys(["casino", "hentai", "malware", "phishing", "porn", "spam", "viagra", "warez", "xxx"], STRICT),
-    **dict.fromkeys(["ads", "adult", "bet", "bets", "cheap", "clicks", "dating", "free", "nude", "pills", "poker",
-                     "pharmacy", "sex", "torrent", "track", "win", "x"], SOFT),
-}
 ALLOW, BLOCK = "allow", "block"
 SITE_RULES = {"org/": ALLOW, "example.org/es/": BLOCK, "example.org/en/1": ALLOW, "com/fr/": ALLOW, "com/de/": BLOCK}
 
+#: Each line holds a weight, a subject and its terms in English, German, French and Spanish.
+TERMS = Path(__file__).with_name("url_terms.txt")
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
+def read_vocabulary(path: Path = TERMS) -> dict[str, str]:
+    """Term to its weight, from lines like ``soft gambling: bet bets``.  Soft terms are innocent alone and telling together."""
+    terms = {}
+    for line in path.read_text(encoding="utf-8").splitlines():
+        kind, _, listed = line.partition(":")
+        terms |= dict.fromkeys(listed.split(), kind.split()[0] if kind else SOFT)
+    return terms
+
+
 def host_and_path(url: Column) -> tuple[Column, Column]:
     """The host in lower case, and the path without query and fragment."""
     at = F.instr(url, "://")
@@ -111,4 +118,4 @@ def judge_urls(pages: DataFrame, rules: Mapping[str, str], vocabulary: Mapping[s
 
 def page_url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Judge the address of every page."""
-    return judge_urls(read_table(spark, tables_dir, "pages"), SITE_RULES, VOCABULARY)
+    return judge_urls(read_table(spark, tables_dir, "pages"), SITE_RULES, read_vocabulary())
