@@ -16,7 +16,8 @@ def _to_smallest(pairs: DataFrame, only_larger: bool) -> DataFrame:
     """
     if only_larger:
         pairs = pairs.unionAll(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    least = pairs.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
+    # Stored, so that Spark knows its size and can split the links of a node that has very many.
+    least = stored(pairs.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least")), "smallest")
     linked = pairs.join(least, "a")
     if only_larger:
         linked = linked.where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))

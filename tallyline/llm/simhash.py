@@ -27,7 +27,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.llm.components import connected_components
@@ -78,9 +78,9 @@ def close_pairs(distinct: DataFrame, distance: int, crowd: int = CROWD) -> DataF
 
     keys = F.array(*[F.struct(F.lit(n).alias("pair"), block(i).alias("x"), block(j).alias("y"))
                      for n, (i, j) in enumerate(combinations(range(blocks), 2))])
-    members = Window.partitionBy("pair", "x", "y")
-    shared = stored(distinct.select("bits", F.inline(keys)).withColumn("members", F.count("*").over(members))
-                    .where("members > 1"), "blocks")
+    each = distinct.select("bits", F.inline(keys))
+    members = stored(each.groupBy("pair", "x", "y").agg(F.count("*").alias("members")).where("members > 1"), "members")
+    shared = stored(each.join(members, ["pair", "x", "y"]), "blocks")
     crowded = F.col("members") > (crowd if distance <= 2 else 1 << 62)
     one, other = (shared.where(~crowded).select("pair", "x", "y", F.col("bits").alias(name)) for name in "ab")
     differing = F.bit_count(F.col("a").bitwiseXOR(F.col("b")))
@@ -92,8 +92,8 @@ def close_pairs(distinct: DataFrame, distance: int, crowd: int = CROWD) -> DataF
            .groupBy("place").agg(F.sort_array(F.collect_set("bits")).alias("all")).where(F.size("all") > 1))
     # All that meet are within two bits of each other; for smaller distances the pairs are checked.
     first = F.transform("all", lambda x: F.struct(F.col("all")[0].alias("a"), x.alias("b")))
-    each = F.flatten(F.transform("all", lambda x: F.transform("all", lambda y: F.struct(x.alias("a"), y.alias("b")))))
-    at_places = met.select(F.inline(first if distance == 2 else each)).where((F.col("a") < F.col("b"))
+    every = F.flatten(F.transform("all", lambda x: F.transform("all", lambda y: F.struct(x.alias("a"), y.alias("b")))))
+    at_places = met.select(F.inline(first if distance == 2 else every)).where((F.col("a") < F.col("b"))
                                                                              & (differing <= distance))
     return pairs.select("a", "b").unionAll(at_places).distinct()
 
@@ -110,9 +110,10 @@ def near_duplicates(documents: DataFrame, width: int = 3, distance: int = 2) ->
     roots = connected_components(close_pairs(distinct.select("bits"), distance))
     linked = stored(distinct.join(roots.withColumnRenamed("node", "bits"), "bits"), "linked")
     smallest = linked.join(linked.groupBy("root").agg(F.min("first").alias("smallest")), "root")
-    components = distinct.join(smallest.select("bits", "root", "smallest"), "bits", "left").select(
+    components = stored(distinct.join(smallest.select("bits", "root", "smallest"), "bits", "left").select(
         "bits", F.coalesce("root", "bits").alias("root"),
-        F.when(F.col("root").isNull(), F.col("first")).otherwise(F.col("smallest")).alias("component_id"))
+        F.when(F.col("root").isNull(), F.col("first")).otherwise(F.col("smallest")).alias("component_id")), "components")
+    # Both sides are stored tables, so Spark can split the rows of a text that has very many copies.
     return found.join(components, "bits").select("doc_id", "digest", "bits", "root", "component_id")
 
 
