@@ -23,6 +23,7 @@ documents for each; what the passes find is put together by document.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from copy import copy
 from functools import reduce
 
 import numpy as np
@@ -76,6 +77,16 @@ def room(numbers: np.ndarray) -> np.ndarray:
     return stops[np.searchsorted(stops, places)] - places
 
 
+def digests(numbers: np.ndarray, length: int) -> np.ndarray:
+    """A digest of the next ``length`` entries of each place."""
+    mixed = numbers.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    mixed ^= mixed >> np.uint64(29)
+    total = np.zeros_like(mixed)
+    for k in range(length):
+        total = total * np.uint64(0xBF58476D1CE4E5B9) + ahead(mixed, k)
+    return total
+
+
 class TestItems:
     """A block of benchmark items as one array of word numbers, with a 0 after each item."""
 
@@ -94,6 +105,31 @@ class TestItems:
         self.room = room(self.numbers)
         self.needed = np.minimum(window, np.repeat(sizes, sizes + 1))  # words of a window that starts here
         self.longest = int(sizes.max(initial=0))
+        self.windows = {}  # by length: digests of all windows in order, and the item of each
+        for length in np.unique(self.needed).tolist():
+            at = np.flatnonzero((self.needed == length) & (self.room >= length))
+            keys = digests(self.numbers, length)[at]
+            order = np.argsort(keys)
+            self.windows[length] = keys[order], self.item[at[order]]
+
+    def sharing(self, numbers: np.ndarray, left: np.ndarray) -> TestItems:
+        """Only the items with a window in ``numbers``, by its digest; ``left`` is the room at each place.
+
+        So the sorting that follows grows with what the documents share with the benchmark, not with the benchmark.
+        """
+        shared = np.zeros(len(self.names), dtype=bool)
+        for length, (known, items) in self.windows.items():
+            here = np.unique(digests(numbers, length)[left >= length])
+            low, high = (np.searchsorted(known, here, side) for side in ("left", "right"))
+            for a, b in zip(low[low < high].tolist(), high[low < high].tolist(), strict=True):
+                shared[items[a:b]] = True
+        part, places = copy(self), shared[self.item]
+        part.names = [name for name, s in zip(self.names, shared, strict=True) if s]
+        part.numbers, part.room, part.needed = self.numbers[places], self.room[places], self.needed[places]
+        part.item = (np.cumsum(shared) - 1)[self.item[places]]
+        sizes = np.bincount(part.item)
+        part.starts, part.longest = np.cumsum(sizes) - sizes, int(sizes.max(initial=1)) - 1
+        return part
 
     def find(self, documents: list[list[bytes]]) -> list[tuple[list[dict], list[str], list[dict]]]:
         """For each document: the spans of words hit, the items with occurring windows, and the longest matches."""
@@ -108,11 +144,21 @@ class TestItems:
         # Keep the runs of known words that a window fits in, and the 0 after each.
         space, begins = room(flat), np.append(0, flat[:-1]) == 0
         kept = np.flatnonzero((space[begins] >= self.needed.min())[np.cumsum(begins) - 1])
-        if not len(kept):
-            return out
+        part = self.sharing(flat[kept], space[kept])
+        if part.names:
+            part.match(out, flat, kept, space[kept], first, owner)
+        return out
+
+    def match(self, out: list[tuple[list[dict], list[str], list[dict]]], flat: np.ndarray, kept: np.ndarray,
+              left: np.ndarray, first: np.ndarray, owner: np.ndarray) -> None:
+        """Put what the documents in ``flat`` have in common with the items into ``out``.
+
+        ``kept`` are the places to look at and ``left`` the room at each; ``owner`` is the document of a place
+        and ``first`` where each document begins.
+        """
         own = len(self.numbers)
         numbers = np.concatenate([self.numbers, flat[kept]])
-        levels, left = doubled(numbers, int(self.needed.max())), space[kept]
+        levels = doubled(numbers, int(self.needed.max()))
         covered, pairs = np.zeros(len(kept) + 1, dtype=np.int64), []
         for length in np.unique(self.needed):
             keys = beginnings(levels, int(length))
@@ -134,7 +180,7 @@ class TestItems:
             pairs.append(items * len(kept) + np.repeat(at, some))
         hit = kept[np.cumsum(covered[:-1]) > 0]
         if not len(hit):
-            return out
+            return
         for span in np.split(hit, np.flatnonzero(np.diff(hit) > 1) + 1):
             d = owner[span[0]]
             out[d][0].append({"start": int(span[0] - first[d]), "n_words": len(span)})
@@ -146,7 +192,6 @@ class TestItems:
         for start, match in self.longest_matches(flat, hit, places, items):
             d = owner[start]
             out[d][2].append({"start": int(start - first[d]), **match})
-        return out
 
     def longest_matches(self, flat: np.ndarray, hit: np.ndarray, begins: np.ndarray,
                         items: np.ndarray) -> Iterator[tuple[int, dict]]:
