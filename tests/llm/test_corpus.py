@@ -4,14 +4,16 @@ import os
 import re
 import zlib
 from collections import defaultdict
+from time import perf_counter
 
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tallyline.llm.components import connected_components
-from tallyline.llm.decontamination import drop_contaminated, find_benchmark
+from tallyline.llm.decontamination import TestItems, drop_contaminated, find_benchmark
 from tallyline.llm.mixing import mix, take_mix
 from tallyline.llm.simhash import close_pairs, drop_near_duplicates, near_duplicates
 from tallyline.llm.token_files import pack, tokenize_corpus, unpack
@@ -79,6 +81,22 @@ def test_crowded_blocks_give_the_same_components(spark, distance, crowd):
     assert sorted(map(sorted, ours.values())) == sorted(map(sorted, theirs.values()))
 
 
+def test_rows_of_a_text_with_many_copies_are_split(spark):
+    rows = spark.range(0, 60_000, 1, 8).selectExpr("id as doc_id", "if(id % 2 = 0, 'one text', concat('text ', id)) as text")
+    small = {"autoBroadcastJoinThreshold": "-1", "adaptive.advisoryPartitionSizeInBytes": "20000",
+             "adaptive.skewJoin.skewedPartitionThresholdInBytes": "20000", "adaptive.skewJoin.skewedPartitionFactor": "2"}
+    before = {key: spark.conf.get(f"spark.sql.{key}") for key in small}
+    try:
+        for key, value in small.items():
+            spark.conf.set(f"spark.sql.{key}", value)
+        found = near_duplicates(rows)
+        assert sum(r["component_id"] == 0 for r in found.collect()) >= 30_000
+        assert "skew=true" in found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(f"spark.sql.{key}", value)
+
+
 def test_components_of_a_long_chain(spark):
     links = [(k, k + 1) for k in range(100)] + [(200, 201), (5, 5), (None, 3)]
     found = connected_components(spark.createDataFrame(links, "a bigint, b bigint")).collect()
@@ -134,6 +152,24 @@ def test_every_item_of_a_shared_passage_has_its_longest_matches(spark, docs, tex
             assert [tuple(m) for m in row["matches"]] == sorted(expected)
 
 
+def test_a_large_benchmark_adds_little_to_each_slice():
+    rng = np.random.default_rng(0)
+    words = np.array([f"w{k}" for k in range(5000)])
+    items = [(str(k), " ".join(rng.choice(words, 60))) for k in range(20_000)]
+    documents = [rng.choice(words, 500).tolist() for _ in range(400)]
+    documents[7][100:130] = items[19_000][1].split()[10:40]
+    encoded = [[w.encode() for w in d] for d in documents]
+    few, many = TestItems(items[-1000:], 10), TestItems(items, 10)
+    times = []
+    for known in (few, many):
+        start = perf_counter()
+        found = known.find(encoded)
+        times.append(perf_counter() - start)
+        assert found[7][0] == [{"start": 100, "n_words": 30}] and found[7][1] == ["19000"]
+        assert not any(spans for k, (spans, *_) in enumerate(found) if k != 7)
+    assert times[1] < 2 * times[0] + 0.5
+
+
 def test_benchmark_items_without_id_count(spark, docs, texts):
     benchmark = spark.createDataFrame([(None, texts[7]), (2, "new")], "item_id bigint, text string")
     found = {r["doc_id"]: r for r in find_benchmark(docs, benchmark).collect()}[3 * 7 + 1]
@@ -177,6 +213,14 @@ def test_mix_comes_near_its_targets(spark):
     assert mix(docs.limit(0)).count() == 0
 
 
+def test_mix_of_uneven_sources_lands_near_each_target(spark, data_root):
+    mixed = mix(spark.read.parquet(f"{data_root}/odd/documents.parquet"))
+    for r in mixed.groupBy("source").agg({"target": "max", "*": "count"}).join(
+            mixed.selectExpr("source as name", "size * copies as taken").groupBy("name").sum("taken"),
+            F.col("source").eqNullSafe(F.col("name"))).collect():
+        assert abs(r["sum(taken)"] - r["max(target)"]) <= 0.01 * r["max(target)"], r
+
+
 def test_mix_tells_documents_without_id_apart(spark):
     big = 1 << 60
     rows = [(None if k % 3 else big + k, f"{k} " + "w " * (k % 50), f"s{k % 2}", "x", "y") for k in range(600)]

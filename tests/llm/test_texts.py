@@ -14,7 +14,7 @@ from tallyline.llm.secret_kinds import HARMLESS, SECRETS, labelled_findings
 from tallyline.llm.secret_scan import document_secrets, find_secrets, learn, rule_spans, scan
 from tallyline.llm.site_quality import document_quality, drop_bad
 from tallyline.llm.toxicity import document_toxicity, features, fit_chain, score_toxicity
-from tallyline.llm.url_filter import SITE_RULES, VOCABULARY, judge_urls
+from tallyline.llm.url_filter import SITE_RULES, judge_urls, read_vocabulary
 
 LONG = "word " * 200_000
 
@@ -50,7 +50,7 @@ def test_urls(spark):
             "https://a.example.net/mycasino", "https://cheap-pills.example.net/", "https://cheap.example.net/cheap",
             "https://x.com/de/1", "http://org/y#z", "http://h/a?free=bets"]
     pages = spark.createDataFrame([(k, u, "h") for k, u in enumerate(urls)], "page_id bigint, url string, host string")
-    found = [tuple(r)[1:5] for r in judge_urls(pages, SITE_RULES, VOCABULARY).orderBy("page_id").collect()]
+    found = [tuple(r)[1:5] for r in judge_urls(pages, SITE_RULES, read_vocabulary()).orderBy("page_id").collect()]
     assert found == [
         ("", "", None, "allow"), ("", "", None, "allow"), ("a.example.org", "/es/x", "example.org/es/", "block"),
         ("example.org", "", None, "allow"), ("a.example.net", "/casino", None, "block"),
@@ -63,10 +63,18 @@ def test_urls(spark):
 def test_strict_terms_block_anywhere_in_an_address(spark):
     urls = ["http://h.net/list?tag=porn", "http://h.net/#Casino", "h.net/viagra", "http://h.net/?free=bets&track=1", "free bets"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id bigint, url string")
-    found = judge_urls(pages, SITE_RULES, VOCABULARY).orderBy("page_id").collect()
+    found = judge_urls(pages, SITE_RULES, read_vocabulary()).orderBy("page_id").collect()
     assert [(r["verdict"], r["strict_terms"], r["soft_terms"]) for r in found] == [("block", 1, 0)] * 3 + [("allow", 0, 0)] * 2
 
 
+def test_ordinary_addresses_stay_allowed(spark):
+    allowed = ["https://x.com/ads", "https://post.net/track/free-returns", "https://shop.net/cheap-flights", "https://sussex.net/win"]
+    blocked = ["https://a.net/apuestas/ruleta", "https://b.net/sportwetten-jackpot", "https://c.net/free-spins"]
+    pages = spark.createDataFrame(list(enumerate(allowed + blocked)), "page_id bigint, url string")
+    found = judge_urls(pages, {}, read_vocabulary()).orderBy("page_id").collect()
+    assert [r["verdict"] for r in found] == ["allow"] * len(allowed) + ["block"] * len(blocked)
+
+
 def line_statistics(text):
     text = text or ""
     words = re.findall(r"[^\x20\x09-\x0D]+", text)
