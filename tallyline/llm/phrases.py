@@ -9,7 +9,7 @@ side.  Every phrase goes once round the whole circle: when a scan comes back to
 a shard, it counts there only what it hadn't counted the last time.  It ends
 when a full circle has nothing new to count.
 
-Phrases are counted by 64-bit keys, and the frequent ones are marked in a bit
+Phrases are counted by the first 40 bits of 64-bit keys, and the frequent ones are marked in a bit
 table of fixed size.  Two keys on one bit only make a scan count more than it
 needs.  A last scan gives the frequent phrases their words and their counts as text, so
 equal keys of different phrases don't matter.
@@ -33,12 +33,16 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyline.llm.storage import kept_in_worker, map_arrow, slices_of_words, stored
+from tallyline.session import ship_with_tasks
 from tallyline.sources.tables import read_table
 
 #: A-Z in lower case, a tab as space, and the ends of pieces as a byte that no UTF-8 text holds.
 TO_PIECES = bytes(0xFF if b in b".,;:!?\n\x0b\x0c\r" else 32 if b == 9 else b for b in bytes(range(256)).lower())
 SHARDS = 3
 MARK_BITS = 26
+KEY_BITS = 40  # of a key that are counted; phrases that share them are counted together until the last scan
+KEYS_AT_ONCE = 2_000_000
+ROWS_A_PART = 32  # rows of word keys, up to a megabyte of text each, for each range of keys
 SLICE_BYTES = 1_000_000
 LONGEST = 4
 STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -101,10 +105,44 @@ def read_words(documents: DataFrame) -> DataFrame:
     return map_arrow(documents, read, "shard int, lang string, words binary", SLICE_BYTES)
 
 
-def count_phrases(words: DataFrame, now: bytes, before: bytes, first_visit: bool) -> DataFrame:
-    """``key, n`` of the phrases that ``now`` makes worth counting and ``before`` didn't; words at the first visit."""
+def packed(keys: np.ndarray, n: np.ndarray) -> bytes:
+    """Keys in ascending order as steps, and their counts, byte by byte: most of these are 0 and take no room."""
+    numbers = np.concatenate([np.diff(keys, prepend=np.uint64(0)), n.astype("<u8")]).astype("<u8")
+    return zlib.compress(numbers.view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+
+
+def unpack(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    numbers = np.frombuffer(zlib.decompress(data), np.uint8).reshape(8, -1).T.copy().view("<u8").ravel()
+    steps, n = np.split(numbers, 2)
+    return np.cumsum(steps, dtype=np.uint64), n
+
+
+def added_up(counts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Every key once, in order, with the sum of its counts."""
+    keys, n = (np.concatenate(c) for c in zip(*counts, strict=True))
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    first = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
+    return keys[first], np.add.reduceat(n[order].astype(np.uint64), first)
+
+
+def count_phrases(words: DataFrame, now: bytes, before: bytes, first_visit: bool, part_bits: int) -> DataFrame:
+    """``part, counts`` of the phrases that ``now`` makes worth counting and ``before`` didn't; words at the first visit.
+
+    A part is a range of keys; each task sends its counts of a part packed, a few million keys at a time.
+    """
+    bounds = np.arange(1, 1 << part_bits, dtype=np.uint64) << np.uint64(KEY_BITS - part_bits)
+
+    def by_part(held):
+        keys, n = added_up(held)
+        cuts = [0, *np.searchsorted(keys, bounds).tolist(), len(keys)]
+        rows = [(part, packed(keys[a:b], n[a:b])) for part, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)) if a < b]
+        return pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.int32()), pa.array([r[1] for r in rows], pa.binary())],
+                                          ["part", "counts"])
+
     def count(batches):
         marks_now, marks_before = unpacked(now), unpacked(before)
+        held, size = [], 0
         for batch in batches:
             for language, data in zip(batch.column("lang").to_pylist(), batch.column("words"), strict=True):
                 keys = phrase_keys(np.frombuffer(data.as_buffer(), "<u8"), xxhash.xxh64_intdigest(language.encode()))
@@ -112,42 +150,62 @@ def count_phrases(words: DataFrame, now: bytes, before: bytes, first_visit: bool
                 for shorter, longer in zip(keys, keys[1:], strict=False):
                     new, old = marked(marks_now, shorter), marked(marks_before, shorter)
                     found.append(longer[new[:-1] & new[1:] & ~(old[:-1] & old[1:]) & (longer != 0)])
-                key, n = np.unique(np.concatenate(found), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(n)], ["key", "n"])
+                held.append(np.unique(np.concatenate(found) >> np.uint64(64 - KEY_BITS), return_counts=True))
+                size += len(held[-1][0])
+                if size > KEYS_AT_ONCE:
+                    yield by_part(held)
+                    held, size = [], 0
+        if size:
+            yield by_part(held)
 
-    return map_arrow(words, count, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
+    return map_arrow(words, count, "part int, counts binary")
 
 
-def add_marks(marks: bytes, new: DataFrame, earlier: list[DataFrame], threshold: int) -> bytes:
-    """``marks`` with a bit for each key of ``new`` that now has ``threshold`` occurrences.
+def merge_counts(new: DataFrame, earlier: list[DataFrame], threshold: int, part_bits: int) -> DataFrame:
+    """``part, counts, bits``: the added-up counts of ``new``, and the marks of its keys that now are frequent.
 
-    The table has 2^26 bits, 8 MB at every size of the corpus.  Only keys that were just counted can
-    have become frequent, so of the counts of ``earlier`` scans only theirs are added up.
+    Only keys that were just counted can have become frequent, so of ``earlier`` scans only their counts are added.
     """
-    counts = new
-    if earlier:
-        again = reduce(DataFrame.unionAll, earlier).join(new.select("key"), "key", "left_semi")
-        counts = new.unionAll(again).groupBy("key").agg(F.sum("n").alias("n"))
-    bit = F.shiftrightunsigned("key", 64 - MARK_BITS)
-    rows = (counts.where(F.col("n") >= threshold).select(F.shiftright(bit, 15).alias("part"), bit.bitwiseAND(F.lit(32767)).alias("bit"))
-            .groupBy("part").agg(F.bitmap_construct_agg("bit").alias("bits")).collect())
-    table = unpacked(marks).copy()
-    for row in rows:
-        table[row["part"] << 12:(row["part"] + 1) << 12] |= np.frombuffer(row["bits"], np.uint8)
-    return zlib.compress(table.tobytes(), 1)
+    ship_with_tasks()
+
+    def merge(rows: pa.Table) -> pa.Table:
+        counts, is_new = rows["counts"].to_pylist(), rows["new"].to_pylist()
+        bits = np.zeros(1 << MARK_BITS - part_bits, np.uint8)
+        if not any(is_new):
+            return pa.table({"part": pa.array([], pa.int32()), "counts": pa.array([], pa.binary()), "bits": pa.array([], pa.binary())})
+        keys, n = added_up([unpack(c) for c, just in zip(counts, is_new, strict=True) if just])
+        total = n.copy()
+        for old, times in (unpack(c) for c, just in zip(counts, is_new, strict=True) if not just):
+            at = np.minimum(np.searchsorted(old, keys), len(old) - 1)
+            total += np.where(old[at] == keys, times[at], np.uint64(0))
+        frequent = (keys[total >= threshold] >> np.uint64(KEY_BITS - MARK_BITS)).astype(np.int64)
+        bits[frequent & len(bits) - 1] = 1
+        return pa.table({"part": rows["part"][:1], "counts": pa.array([packed(keys, n)], pa.binary()),
+                         "bits": pa.array([zlib.compress(np.packbits(bits, bitorder="little").tobytes(), 1)], pa.binary())})
+
+    together = reduce(DataFrame.unionAll, [new.withColumn("new", F.lit(True)),
+                                           *(e.select("part", "counts", F.lit(False).alias("new")) for e in earlier)])
+    return together.groupBy("part").applyInArrow(merge, "part int, counts binary, bits binary")
 
 
 def frequent_keys(words: DataFrame, threshold: int) -> bytes:
-    """Marks of all words and phrases that occur ``threshold`` times, found by scanning the shards in a circle."""
+    """Marks of all words and phrases that occur ``threshold`` times, found by scanning the shards in a circle.
+
+    The table of marks has 2^26 bits, 8 MB at every size of the corpus.
+    """
     nothing = zlib.compress(bytes(1 << MARK_BITS - 3), 1)
+    part_bits = min(20, max(4, (words.count() // ROWS_A_PART).bit_length()))
     counts, marks, seen, step = [], nothing, {}, 0
     while step < SHARDS or any(seen[k] != marks for k in range(SHARDS)):
         shard = step % SHARDS
         if seen.get(shard) != marks:
-            new = count_phrases(words.where(F.col("shard") == shard), marks, seen.get(shard, nothing), shard not in seen)
-            new = stored(new, "counts")
+            new = count_phrases(words.where(F.col("shard") == shard), marks, seen.get(shard, nothing), shard not in seen, part_bits)
+            new = stored(merge_counts(new, counts, threshold, part_bits), "counts")
             seen[shard] = marks
-            marks = add_marks(marks, new, counts, threshold)
+            table, width = unpacked(marks).copy(), 1 << MARK_BITS - part_bits - 3
+            for row in new.select("part", "bits").toLocalIterator():
+                table[row["part"] * width:(row["part"] + 1) * width] |= unpacked(row["bits"])
+            marks = zlib.compress(table.tobytes(), 1)
             counts.append(new)
         step += 1
     return marks
