@@ -28,7 +28,7 @@ from tallyline.sources.tables import read_table
 
 STRICT, SOFT = "strict", "soft"
 ALLOW, BLOCK = "allow", "block"
-SITE_RULES = {"org/": ALLOW, "example.org/es/": BLOCK, "example.org/en/1": ALLOW, "com/fr/": ALLOW, "com/de/": BLOCK}
+SITE_RULES = {"org/": ALLOW, "example.org/es/": BLOCK, "example.org/en/1": BLOCK, "com/fr/": ALLOW, "com/de/": BLOCK}
 
 #: Each line holds a weight, a subject and its terms in English, German, French and Spanish.
 TERMS = Path(__file__).with_name("url_terms.txt")
