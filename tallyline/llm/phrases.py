@@ -9,10 +9,12 @@ side.  Every phrase goes once round the whole circle: when a scan comes back to
 a shard, it counts there only what it hadn't counted the last time.  It ends
 when a full circle has nothing new to count.
 
-Phrases are counted by 64-bit keys, and the frequent ones are marked in a bit
-table of fixed size.  Two keys on one bit only make a scan count more than it
-needs.  A last scan gives the frequent phrases their words and their counts as text, so
-equal keys of different phrases don't matter.
+Phrases are counted by 64-bit keys in a table of counters, several rare phrases to
+a counter.  Nearly all phrases are rare, so a row for each would be most of the work.  A
+counter is never less than the count of any of its phrases, so no frequent phrase is
+missed; a rare one that shares a full counter only makes a scan count more than it
+needs.  A last scan gives the phrases on full counters their words and counts them as text, so the
+result is exact.
 
 Texts are split into pieces at ``.,;:!?`` and line ends, pieces into words at
 spaces and tabs; only A-Z are lower-cased.  Null and empty texts have no words, a
@@ -21,9 +23,7 @@ null language is ``und``.  Repeated rows count as often as they occur.
 
 from __future__ import annotations
 
-import zlib
 from collections import defaultdict
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -32,13 +32,14 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyline.llm.storage import kept_in_worker, map_arrow, slices_of_words, stored
+from tallyline.llm.storage import map_arrow, slices_of_words, stored
 from tallyline.sources.tables import read_table
 
 #: A-Z in lower case, a tab as space, and the ends of pieces as a byte that no UTF-8 text holds.
 TO_PIECES = bytes(0xFF if b in b".,;:!?\n\x0b\x0c\r" else 32 if b == 9 else b for b in bytes(range(256)).lower())
 SHARDS = 3
-MARK_BITS = 26
+#: Counters in a row of their table, tasks that add such rows up, and the most counters (as a power of 2).
+BLOCK, ADDING_TASKS, MOST_BITS = 1 << 16, 32, 28
 SLICE_BYTES = 1_000_000
 LONGEST = 4
 STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -72,20 +73,29 @@ def phrase_keys(words: np.ndarray, language: int) -> list[np.ndarray]:
     return keys
 
 
-def unpacked(marks: bytes) -> np.ndarray:
-    """The bit table in ``marks``, which go to tasks compressed: few bits are set."""
-    return np.frombuffer(zlib.decompress(marks), np.uint8)
+def packed(table: np.ndarray) -> bytes:
+    """A table as bytes, its size first; compressed, as most of its values are small."""
+    return table.nbytes.to_bytes(8, "little") + pa.compress(table.tobytes(), codec="zstd", asbytes=True)
+
+
+def unpacked(data: bytes, kind: type = np.uint8) -> np.ndarray:
+    return np.frombuffer(pa.decompress(data[8:], int.from_bytes(data[:8], "little"), codec="zstd"), kind)
+
+
+def places(keys: np.ndarray, size: int) -> np.ndarray:
+    """Where the keys stand in a table of ``size``, a power of 2."""
+    return (keys >> np.uint64(65 - size.bit_length())).astype(np.uint32)
 
 
 def marked(marks: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    place = (keys >> np.uint64(64 - MARK_BITS)).astype(np.int64)
+    place = places(keys, 8 * marks.size)
     return (marks[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool) & (keys != 0)
 
 
 def read_words(documents: DataFrame) -> DataFrame:
-    """``shard, lang, words``: the word keys of many texts of one language in a row."""
+    """``shard, lang, n, words``: the keys of the ``n`` words of many texts of one language in a row."""
     def read(batches):
-        keys, number = kept_in_worker(WordKeys, ()), TaskContext.get().partitionId()
+        keys, number = WordKeys(), TaskContext.get().partitionId()
         for batch in batches:
             by_language = defaultdict(list)
             for language, text in zip(batch.column("lang").to_pylist(), batch.column("text").cast(pa.binary()).to_pylist(),
@@ -95,60 +105,87 @@ def read_words(documents: DataFrame) -> DataFrame:
                 by_language[language].append(np.zeros(1, "<u8"))
             for language, words in by_language.items():
                 number += 1
+                keys_of_words = np.concatenate(words)
                 yield pa.RecordBatch.from_pydict({"shard": pa.array([number % SHARDS], pa.int32()), "lang": [language],
-                                                  "words": pa.array([np.concatenate(words).tobytes()], pa.binary())})
+                                                  "n": pa.array([np.count_nonzero(keys_of_words)], pa.int64()),
+                                                  "words": pa.array([keys_of_words.tobytes()], pa.binary())})
+
+    return map_arrow(documents, read, "shard int, lang string, n bigint, words binary", SLICE_BYTES)
 
-    return map_arrow(documents, read, "shard int, lang string, words binary", SLICE_BYTES)
 
+def count_phrases(words: DataFrame, now: bytes, before: bytes, first_visit: bool, size: int, threshold: int) -> DataFrame:
+    """``block, counts`` of the phrases that ``now`` makes worth counting and ``before`` didn't; words at the first visit.
 
-def count_phrases(words: DataFrame, now: bytes, before: bytes, first_visit: bool) -> DataFrame:
-    """``key, n`` of the phrases that ``now`` makes worth counting and ``before`` didn't; words at the first visit."""
+    Every task counts in a table of ``size`` counters that stop at ``threshold``, and hands on its blocks.
+    """
     def count(batches):
         marks_now, marks_before = unpacked(now), unpacked(before)
+        counts = np.zeros(size, np.min_scalar_type(threshold))
         for batch in batches:
+            found = []
             for language, data in zip(batch.column("lang").to_pylist(), batch.column("words"), strict=True):
                 keys = phrase_keys(np.frombuffer(data.as_buffer(), "<u8"), xxhash.xxh64_intdigest(language.encode()))
-                found = [keys[0][keys[0] != 0]] if first_visit else []
+                if first_visit:
+                    found.append(places(keys[0][keys[0] != 0], size))
                 for shorter, longer in zip(keys, keys[1:], strict=False):
                     new, old = marked(marks_now, shorter), marked(marks_before, shorter)
-                    found.append(longer[new[:-1] & new[1:] & ~(old[:-1] & old[1:]) & (longer != 0)])
-                key, n = np.unique(np.concatenate(found), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(n)], ["key", "n"])
+                    found.append(places(longer[new[:-1] & new[1:] & ~(old[:-1] & old[1:]) & (longer != 0)], size))
+            place, n = np.unique(np.concatenate(found), return_counts=True)
+            counts[place] = np.minimum(counts[place] + n, threshold)
+        for start in range(0, size, BLOCK):
+            block = counts[start:start + BLOCK]
+            if block.any():
+                yield pa.RecordBatch.from_pydict({"block": pa.array([start // BLOCK], pa.int32()), "counts": [packed(block)]})
+
+    return map_arrow(words.select("lang", "words"), count, "block int, counts binary", SLICE_BYTES)
 
-    return map_arrow(words, count, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
 
+def add_counts(blocks: DataFrame, threshold: int) -> DataFrame:
+    """``block, counts, marks``: the sums of equal blocks up to ``threshold``, and a bit for each counter that has reached it."""
+    def add(batches):
+        sums, kind = {}, np.min_scalar_type(threshold)
+        for batch in batches:
+            for block, data in zip(batch.column("block").to_pylist(), batch.column("counts").to_pylist(), strict=True):
+                counts = unpacked(data, kind)
+                sums[block] = np.minimum(sums[block].astype(np.int64) + counts, threshold).astype(kind) if block in sums else counts
+        for block, counts in sums.items():
+            marks = np.packbits(counts >= threshold, bitorder="little")
+            yield pa.RecordBatch.from_pydict({"block": pa.array([block], pa.int32()), "counts": [packed(counts)],
+                                              "marks": [packed(marks)]})
+
+    return map_arrow(blocks.repartition(ADDING_TASKS, "block"), add, "block int, counts binary, marks binary")
 
-def add_marks(marks: bytes, new: DataFrame, earlier: list[DataFrame], threshold: int) -> bytes:
-    """``marks`` with a bit for each key of ``new`` that now has ``threshold`` occurrences.
 
-    The table has 2^26 bits, 8 MB at every size of the corpus.  Only keys that were just counted can
-    have become frequent, so of the counts of ``earlier`` scans only theirs are added up.
+def table_size(words: int) -> int:
+    """Counters for a corpus of so many words: a few phrases share one, far fewer than make a phrase frequent.
+
+    A task's table takes 256 MB at most.  That is enough for some billion words; with more, rare phrases fill
+    counters too, and the last scan has more to count.
     """
-    counts = new
-    if earlier:
-        again = reduce(DataFrame.unionAll, earlier).join(new.select("key"), "key", "left_semi")
-        counts = new.unionAll(again).groupBy("key").agg(F.sum("n").alias("n"))
-    bit = F.shiftrightunsigned("key", 64 - MARK_BITS)
-    rows = (counts.where(F.col("n") >= threshold).select(F.shiftright(bit, 15).alias("part"), bit.bitwiseAND(F.lit(32767)).alias("bit"))
-            .groupBy("part").agg(F.bitmap_construct_agg("bit").alias("bits")).collect())
-    table = unpacked(marks).copy()
-    for row in rows:
-        table[row["part"] << 12:(row["part"] + 1) << 12] |= np.frombuffer(row["bits"], np.uint8)
-    return zlib.compress(table.tobytes(), 1)
+    return 1 << min(max(words.bit_length() - 2, BLOCK.bit_length() - 1), MOST_BITS)
 
 
 def frequent_keys(words: DataFrame, threshold: int) -> bytes:
-    """Marks of all words and phrases that occur ``threshold`` times, found by scanning the shards in a circle."""
-    nothing = zlib.compress(bytes(1 << MARK_BITS - 3), 1)
-    counts, marks, seen, step = [], nothing, {}, 0
+    """Marks of all words and phrases that occur ``threshold`` times, found by scanning the shards in a circle.
+
+    The marks are a bit for each counter, 32 MB at most.
+    """
+    size = table_size(words.agg(F.sum("n")).first()[0] or 0)
+    table = np.zeros(size // 8, np.uint8)
+    marks = nothing = packed(table)
+    counts, seen, step = None, {}, 0
     while step < SHARDS or any(seen[k] != marks for k in range(SHARDS)):
         shard = step % SHARDS
         if seen.get(shard) != marks:
-            new = count_phrases(words.where(F.col("shard") == shard), marks, seen.get(shard, nothing), shard not in seen)
-            new = stored(new, "counts")
+            new = count_phrases(words.where(F.col("shard") == shard), marks, seen.get(shard, nothing), shard not in seen,
+                                size, threshold)
+            counts = stored(add_counts(new if counts is None else new.unionAll(counts.select("block", "counts")), threshold),
+                            "counts")
             seen[shard] = marks
-            marks = add_marks(marks, new, counts, threshold)
-            counts.append(new)
+            for row in counts.select("block", "marks").collect():
+                start = row["block"] * BLOCK // 8
+                table[start:start + BLOCK // 8] = unpacked(row["marks"])
+            marks = packed(table)
         step += 1
     return marks
 
@@ -156,7 +193,7 @@ def frequent_keys(words: DataFrame, threshold: int) -> bytes:
 def name_phrases(documents: DataFrame, marks: bytes, threshold: int) -> DataFrame:
     """``lang, phrase, size, n`` of the words and phrases in ``marks`` that occur ``threshold`` times, counted by their text."""
     def name(batches):
-        word_keys, frequent = kept_in_worker(WordKeys, ()), unpacked(marks)
+        word_keys, frequent = WordKeys(), unpacked(marks)
         for batch in batches:
             by_language = defaultdict(list)
             for language, text in zip(batch.column("lang").to_pylist(), batch.column("text").cast(pa.binary()).to_pylist(),
@@ -168,9 +205,9 @@ def name_phrases(documents: DataFrame, marks: bytes, threshold: int) -> DataFram
                 keys = phrase_keys(np.fromiter(map(word_keys.__getitem__, words), "<u8", len(words)),
                                    xxhash.xxh64_intdigest(language.encode()))
                 for size, of_size in enumerate(keys, 1):
-                    places = np.flatnonzero(marked(frequent, of_size))
-                    _, first, n = np.unique(of_size[places], return_index=True, return_counts=True)
-                    phrases = [b" ".join(words[p:p + size]) for p in places[first].tolist()]
+                    starts = np.flatnonzero(marked(frequent, of_size))
+                    _, first, n = np.unique(of_size[starts], return_index=True, return_counts=True)
+                    phrases = [b" ".join(words[p:p + size]) for p in starts[first].tolist()]
                     yield pa.RecordBatch.from_arrays(
                         [pa.array([language] * len(n), pa.string()), pa.array(phrases, pa.binary()).cast(pa.string()),
                          pa.array(np.full(len(n), size, np.int32)), pa.array(n)], ["lang", "phrase", "size", "n"])
@@ -216,22 +253,12 @@ def mine_phrases(documents: DataFrame, threshold: int = 30, dominance: int = 80,
     words = stored(read_words(texts), "words")
     marks = frequent_keys(words, threshold)
     frequent = stored(name_phrases(texts, marks, threshold), "phrases")
-    totals = count_words(words)
+    totals = words.groupBy("lang").agg(F.sum("n").alias("n"))
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
     best = score_phrases(frequent, dominance).withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= most)
     return best.join(totals, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
 
 
-def count_words(words: DataFrame) -> DataFrame:
-    """``lang, n``: the words of every language."""
-    def count(batches):
-        for batch in batches:
-            n = [int(np.count_nonzero(np.frombuffer(data.as_buffer(), "<u8"))) for data in batch.column("words")]
-            yield pa.RecordBatch.from_arrays([batch.column("lang"), pa.array(n, pa.int64())], ["lang", "n"])
-
-    return map_arrow(words.select("lang", "words"), count, "lang string, n bigint").groupBy("lang").agg(F.sum("n").alias("n"))
-
-
 def document_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 2,000 best phrases of two to four words of each language in the documents."""
     return mine_phrases(read_table(spark, tables_dir, "documents"), threshold=30, dominance=80, most=2000)

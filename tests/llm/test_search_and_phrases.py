@@ -6,8 +6,10 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+import xxhash
 
 from tallyline.llm import phrases, ranked_search
+from tallyline.llm.storage import stored
 
 ODD = [None, "", " .,", "The the THE", "ß Ärger\x1c!b 日本 don't", "a,b;c\td  e\x0bf", "x" * 5000, "one two three " * 3000]
 
@@ -96,3 +98,20 @@ def test_phrases_match_brute_force(spark):
     found = phrases.mine_phrases(docs, threshold=12, most=40).collect()
     assert sorted(map(tuple, found)) == best_phrases(rows, 12, 40)
     assert phrases.mine_phrases(docs.limit(0)).count() == 0
+
+
+def test_phrases_are_counted_in_blocks_of_counters(spark):
+    size, threshold = 2 * phrases.BLOCK, 300
+    docs = spark.createDataFrame([("en", t) for t in made_up_texts(600, 7)], "lang string, text string").repartition(3)
+    words = stored(phrases.read_words(docs), "words")
+    nothing, everything = (phrases.packed(np.full(size // 8, bits, np.uint8)) for bits in (0, 255))
+    blocks = phrases.count_phrases(words, everything, nothing, True, size, threshold)
+    assert blocks.count() <= 2 * words.rdd.getNumPartitions()
+    keys = [k[k != 0] for row in words.collect()
+            for k in phrases.phrase_keys(np.frombuffer(row["words"], "<u8"), xxhash.xxh64_intdigest(b"en"))]
+    expected = np.minimum(np.bincount(phrases.places(np.concatenate(keys), size), minlength=size), threshold)
+    summed = {row["block"]: row for row in phrases.add_counts(blocks, threshold).collect()}
+    found = np.concatenate([phrases.unpacked(summed[b]["counts"], np.uint16) for b in range(2)])
+    marks = np.concatenate([phrases.unpacked(summed[b]["marks"]) for b in range(2)])
+    assert (found == expected).all() and 0 < (expected == threshold).sum() < size
+    assert (np.unpackbits(marks, bitorder="little") == (expected == threshold)).all()
