@@ -41,6 +41,8 @@ SHARDS = 3
 #: Counters in a row of their table, tasks that add such rows up, and the most counters (as a power of 2).
 BLOCK, ADDING_TASKS, MOST_BITS = 1 << 16, 32, 28
 SLICE_BYTES = 1_000_000
+#: Words in a row of their table. Parquet holds a hundred rows in memory before it looks at their size.
+ROW_WORDS = 1 << 14
 LONGEST = 4
 STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -92,10 +94,23 @@ def marked(marks: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (marks[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool) & (keys != 0)
 
 
+def whole_pieces(words: np.ndarray, size: int = ROW_WORDS):
+    """Keys of words in parts of up to ``size``, or of one longer piece, so that no phrase is cut."""
+    ends, start = np.flatnonzero(words == 0) + 1, 0
+    while start < words.size:
+        first, after = np.searchsorted(ends, [start, start + size], side="right")
+        end = ends[max(first, after - 1)]
+        yield words[start:end]
+        start = end
+
+
 def read_words(documents: DataFrame) -> DataFrame:
-    """``shard, lang, n, words``: the keys of the ``n`` words of many texts of one language in a row."""
+    """``shard, lang, n, words``: the keys of ``n`` words of one language, from one or many texts, in a row.
+
+    A task's rows are all in one shard, so a scan of a shard skips the files of the others.
+    """
     def read(batches):
-        keys, number = WordKeys(), TaskContext.get().partitionId()
+        keys, shard = WordKeys(), TaskContext.get().partitionId() % SHARDS
         for batch in batches:
             by_language = defaultdict(list)
             for language, text in zip(batch.column("lang").to_pylist(), batch.column("text").cast(pa.binary()).to_pylist(),
@@ -104,11 +119,10 @@ def read_words(documents: DataFrame) -> DataFrame:
                     by_language[language].append(np.fromiter(map(keys.__getitem__, words), "<u8", len(words)))
                 by_language[language].append(np.zeros(1, "<u8"))
             for language, words in by_language.items():
-                number += 1
-                keys_of_words = np.concatenate(words)
-                yield pa.RecordBatch.from_pydict({"shard": pa.array([number % SHARDS], pa.int32()), "lang": [language],
-                                                  "n": pa.array([np.count_nonzero(keys_of_words)], pa.int64()),
-                                                  "words": pa.array([keys_of_words.tobytes()], pa.binary())})
+                parts = list(whole_pieces(np.concatenate(words)))
+                yield pa.RecordBatch.from_pydict({"shard": pa.array([shard] * len(parts), pa.int32()), "lang": [language] * len(parts),
+                                                  "n": pa.array([np.count_nonzero(p) for p in parts], pa.int64()),
+                                                  "words": pa.array([p.tobytes() for p in parts], pa.binary())})
 
     return map_arrow(documents, read, "shard int, lang string, n bigint, words binary", SLICE_BYTES)
 

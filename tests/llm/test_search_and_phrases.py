@@ -100,6 +100,15 @@ def test_phrases_match_brute_force(spark):
     assert phrases.mine_phrases(docs.limit(0)).count() == 0
 
 
+def test_words_are_kept_in_short_rows_of_whole_pieces(spark):
+    texts = ["one two three, " * 20_000, "four five " * 20_000, ""]
+    rows = phrases.read_words(spark.createDataFrame([("en", t) for t in texts], "lang string, text string").coalesce(1)).collect()
+    assert sorted(row["n"] for row in rows)[-2] <= phrases.ROW_WORDS
+    assert sum(row["n"] for row in rows) == 100_000 and max(row["n"] for row in rows) == 40_000
+    assert all(np.frombuffer(row["words"], "<u8")[-1] == 0 for row in rows)
+    assert len({row["shard"] for row in rows}) == 1
+
+
 def test_phrases_are_counted_in_blocks_of_counters(spark):
     size, threshold = 2 * phrases.BLOCK, 300
     docs = spark.createDataFrame([("en", t) for t in made_up_texts(600, 7)], "lang string, text string").repartition(3)
