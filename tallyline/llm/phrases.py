@@ -130,10 +130,12 @@ def read_words(documents: DataFrame) -> DataFrame:
 def count_phrases(words: DataFrame, now: bytes, before: bytes, first_visit: bool, size: int, threshold: int) -> DataFrame:
     """``block, counts`` of the phrases that ``now`` makes worth counting and ``before`` didn't; words at the first visit.
 
+    ``now`` has all marks of ``before``, so only phrases next to a new mark are looked at.
     Every task counts in a table of ``size`` counters that stop at ``threshold``, and hands on its blocks.
     """
     def count(batches):
-        marks_now, marks_before = unpacked(now), unpacked(before)
+        marks = unpacked(now)
+        new_marks = marks & ~unpacked(before)
         counts = np.zeros(size, np.min_scalar_type(threshold))
         for batch in batches:
             found = []
@@ -142,8 +144,10 @@ def count_phrases(words: DataFrame, now: bytes, before: bytes, first_visit: bool
                 if first_visit:
                     found.append(places(keys[0][keys[0] != 0], size))
                 for shorter, longer in zip(keys, keys[1:], strict=False):
-                    new, old = marked(marks_now, shorter), marked(marks_before, shorter)
-                    found.append(places(longer[new[:-1] & new[1:] & ~(old[:-1] & old[1:]) & (longer != 0)], size))
+                    new = marked(new_marks, shorter)
+                    starts = np.flatnonzero((new[:-1] | new[1:]) & (longer != 0))
+                    starts = starts[marked(marks, shorter[starts]) & marked(marks, shorter[starts + 1])]
+                    found.append(places(longer[starts], size))
             place, n = np.unique(np.concatenate(found), return_counts=True)
             counts[place] = np.minimum(counts[place] + n, threshold)
         for start in range(0, size, BLOCK):
@@ -182,13 +186,14 @@ def table_size(words: int) -> int:
 def frequent_keys(words: DataFrame, threshold: int) -> bytes:
     """Marks of all words and phrases that occur ``threshold`` times, found by scanning the shards in a circle.
 
-    The marks are a bit for each counter, 32 MB at most.
+    After the first circle all frequent words are marked, after the next all frequent pairs, and so on, so it
+    ends after ``LONGEST`` circles at the latest.  The marks are a bit for each counter, 32 MB at most.
     """
     size = table_size(words.agg(F.sum("n")).first()[0] or 0)
     table = np.zeros(size // 8, np.uint8)
     marks = nothing = packed(table)
     counts, seen, step = None, {}, 0
-    while step < SHARDS or any(seen[k] != marks for k in range(SHARDS)):
+    while step < SHARDS or step < LONGEST * SHARDS and any(seen[k] != marks for k in range(SHARDS)):
         shard = step % SHARDS
         if seen.get(shard) != marks:
             new = count_phrases(words.where(F.col("shard") == shard), marks, seen.get(shard, nothing), shard not in seen,

@@ -124,3 +124,14 @@ def test_phrases_are_counted_in_blocks_of_counters(spark):
     marks = np.concatenate([phrases.unpacked(summed[b]["marks"]) for b in range(2)])
     assert (found == expected).all() and 0 < (expected == threshold).sum() < size
     assert (np.unpackbits(marks, bitorder="little") == (expected == threshold)).all()
+
+
+def test_scans_end_once_the_longest_phrases_are_counted(spark, monkeypatch):
+    scans, count = [], phrases.count_phrases
+    monkeypatch.setattr(phrases, "count_phrases", lambda *args: scans.append(args) or count(*args))
+    docs = spark.createDataFrame([("en", "one two three four five")] * 30, "lang string, text string").repartition(3)
+    words = stored(phrases.read_words(docs), "words")
+    marks = phrases.frequent_keys(words, 30)  # each length is frequent only after a whole circle
+    assert len(scans) == phrases.LONGEST * phrases.SHARDS
+    assert sorted((r["phrase"], r["n"]) for r in phrases.name_phrases(docs, marks, 30).where("size = 4").collect()) == [
+        ("one two three four", 30), ("two three four five", 30)]
