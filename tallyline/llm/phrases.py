@@ -94,6 +94,19 @@ def marked(marks: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (marks[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool) & (keys != 0)
 
 
+def frequent_places(marks: np.ndarray, keys: list[np.ndarray]) -> list[np.ndarray]:
+    """For each size, whether a phrase begins at a place that is marked and holds only marked phrases.
+
+    A frequent phrase holds only frequent ones, so a mark without theirs belongs to another phrase on its counter.
+    """
+    found = [marked(marks, keys[0])]
+    for of_size in keys[1:]:
+        here = found[-1][:-1] & found[-1][1:]
+        here[here] = marked(marks, of_size[here])
+        found.append(here)
+    return found
+
+
 def whole_pieces(words: np.ndarray, size: int = ROW_WORDS):
     """Keys of words in parts of up to ``size``, or of one longer piece, so that no phrase is cut."""
     ends, start = np.flatnonzero(words == 0) + 1, 0
@@ -223,17 +236,17 @@ def name_phrases(documents: DataFrame, marks: bytes, threshold: int) -> DataFram
             for language, words in by_language.items():
                 keys = phrase_keys(np.fromiter(map(word_keys.__getitem__, words), "<u8", len(words)),
                                    xxhash.xxh64_intdigest(language.encode()))
-                for size, of_size in enumerate(keys, 1):
-                    starts = np.flatnonzero(marked(frequent, of_size))
+                for size, (of_size, here) in enumerate(zip(keys, frequent_places(frequent, keys), strict=True), 1):
+                    starts = np.flatnonzero(here)
                     _, first, n = np.unique(of_size[starts], return_index=True, return_counts=True)
                     phrases = [b" ".join(words[p:p + size]) for p in starts[first].tolist()]
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array([language] * len(n), pa.string()), pa.array(phrases, pa.binary()).cast(pa.string()),
-                         pa.array(np.full(len(n), size, np.int32)), pa.array(n)], ["lang", "phrase", "size", "n"])
+                        [pa.array([language] * len(n), pa.string()), pa.array(phrases, pa.binary()).cast(pa.string()), pa.array(n)],
+                        ["lang", "phrase", "n"])
 
-    return (map_arrow(documents, name, "lang string, phrase string, size int, n bigint", SLICE_BYTES)
-            .groupBy("lang", "phrase", "size")
-            .agg(F.sum("n").alias("n")).where(F.col("n") >= threshold))
+    return (map_arrow(documents, name, "lang string, phrase string, n bigint", SLICE_BYTES)
+            .groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= threshold)
+            .select("lang", "phrase", F.size(F.split("phrase", " ")).alias("size"), "n"))
 
 
 def part_of(phrase: str, start: int | Column, size: int | Column) -> Column:

@@ -135,3 +135,11 @@ def test_scans_end_once_the_longest_phrases_are_counted(spark, monkeypatch):
     assert len(scans) == phrases.LONGEST * phrases.SHARDS
     assert sorted((r["phrase"], r["n"]) for r in phrases.name_phrases(docs, marks, 30).where("size = 4").collect()) == [
         ("one two three four", 30), ("two three four five", 30)]
+
+
+def test_a_phrase_is_frequent_only_with_all_phrases_within_it():
+    keys = phrases.phrase_keys(np.arange(1, 8, dtype=np.uint64) * np.uint64(977), 5)
+    counters = np.zeros(phrases.BLOCK, bool)
+    counters[phrases.places(np.concatenate([keys[0][:4], keys[1][:2], keys[2]]), phrases.BLOCK)] = True
+    found = phrases.frequent_places(np.packbits(counters, bitorder="little"), keys)
+    assert [np.flatnonzero(places).tolist() for places in found] == [[0, 1, 2, 3], [0, 1], [0], []]
