@@ -12,7 +12,7 @@ gives that decimal for one amount.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 EXACT_TYPE = "decimal(38,18)"
@@ -30,6 +30,15 @@ def exact_decimal(amount: Column | str) -> Column:
     return F.when(exact.cast("double") == amount, exact)
 
 
+def with_exact_decimal(df: DataFrame, amount: str, name: str) -> DataFrame:
+    """``df`` with the ``exact_decimal`` of an amount as column ``name``.
+
+    In two projections, so that each amount is written and read as text once, however often ``name`` is used.
+    """
+    df = df.withColumn(name, F.col(amount).cast("string").try_cast(EXACT_TYPE))
+    return df.withColumn(name, F.when(F.col(name).cast("double") == F.col(amount), F.col(name)))
+
+
 def _format_decimal(dec: Column, negative: Column) -> Column:
     rounded = F.round(dec, 2)
     text = F.abs(rounded).cast("string")

@@ -23,15 +23,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyline.functions.formatting import EXACT_TYPE, exact_decimal
+from tallyline.functions.formatting import EXACT_TYPE, exact_decimal, with_exact_decimal
 
 PARTIAL_COLUMNS = ["max_amount", "min_amount", "sum_exact", "sum_double", "cnt"]
 SUMMARY_COLUMNS = ["max_amount", "min_amount", "sum_amount", "cnt", "avg_amount"]
 
 
-def partial_aggregates(amount: str = "amount") -> list[Column]:
-    """Aggregate expressions producing the partial columns from records."""
-    exact = exact_decimal(amount)
+def partial_aggregates(amount: str = "amount", exact: Column | None = None) -> list[Column]:
+    """Aggregate expressions producing the partial columns from records.
+
+    ``exact`` is the amount's ``exact_decimal``, if the records have it as a column.
+    """
+    exact = exact_decimal(amount) if exact is None else exact
     n = F.count(amount)
     sum_exact = F.when(n == F.lit(0), F.lit(0).cast(EXACT_TYPE)).when(
         F.count(exact) == n, F.try_sum(exact))
@@ -58,9 +61,8 @@ def merge_aggregates() -> list[Column]:
 
 def partial_summary(records: DataFrame, group_cols: Sequence[str] = (), amount: str = "amount") -> DataFrame:
     """Partial summary of records, per group or overall (one row even if empty)."""
-    if group_cols:
-        return records.groupBy(*group_cols).agg(*partial_aggregates(amount))
-    return records.agg(*partial_aggregates(amount))
+    records = with_exact_decimal(records, amount, "_exact")
+    return records.groupBy(*group_cols).agg(*partial_aggregates(amount, F.col("_exact")))
 
 
 def merge_partials(partials: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:

@@ -3,6 +3,7 @@
 import random
 from decimal import Decimal
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -157,3 +158,13 @@ def test_a_large_stored_sum_is_continued(spark):
 def test_huge_amounts_are_printed():
     from tallyline.functions.formatting import format_two_decimals
     assert format_two_decimals(1e30) == "1" + "0" * 30 + ".00"
+
+
+@pytest.mark.parametrize("groups", [[], ["g"]])
+def test_each_amount_is_converted_to_its_exact_decimal_once(spark, groups):
+    amounts = [0.1, 0.2, 0.2, None, 1e-19]
+    recs = spark.createDataFrame([("x", a) for a in amounts[:4]] + [("y", amounts[4])], "g string, amount double")
+    partial = S.partial_summary(recs, groups)
+    assert partial._jdf.queryExecution().optimizedPlan().toString().lower().count("try_cast") == 1
+    sums = {r["cnt"]: r["sum_exact"] for r in partial.collect()}
+    assert sums == ({3: Decimal("0.5"), 1: None} if groups else {4: None})  # 1e-19 has no exact form
